@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 # Far-future reference instant used to turn "latest start first" into an ascending number.
-_FAR_FUTURE = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
+FAR_FUTURE = "9999-12-31 00:00:00"
 
 # Largest range table joined by broadcast without bucketing, in rows.
 MAX_BROADCAST_RANGES = 100_000
@@ -20,7 +20,7 @@ MAX_BROADCAST_RANGES = 100_000
 
 def latest_first(ts: Column) -> Column:
     """A number that increases as ``ts`` gets earlier (microseconds until a far-future instant)."""
-    return F.timestamp_diff("MICROSECOND", ts, _FAR_FUTURE)
+    return F.timestamp_diff("MICROSECOND", ts, F.lit(FAR_FUTURE).cast("timestamp_ntz"))
 
 
 def as_of_lookup(
