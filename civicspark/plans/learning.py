@@ -43,12 +43,12 @@ def referral_pipeline() -> Pipeline:
         stages=[
             StringIndexer(inputCol="committee_id", outputCol="label", handleInvalid="keep"),
             Tokenizer(inputCol="title", outputCol="words"),
-            HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 14),
+            HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 12),
             IDF(inputCol="tf", outputCol="tfidf"),
             StringIndexer(inputCol="sponsor", outputCol="sponsor_ix", handleInvalid="keep"),
             OneHotEncoder(inputCol="sponsor_ix", outputCol="sponsor_vec", handleInvalid="keep"),
             VectorAssembler(inputCols=["tfidf", "sponsor_vec"], outputCol="features"),
-            LogisticRegression(maxIter=50, regParam=0.01, family="multinomial"),
+            LogisticRegression(maxIter=30, regParam=0.01, family="multinomial"),
         ]
     )
 
