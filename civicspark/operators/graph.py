@@ -61,7 +61,8 @@ def pagerank(
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
-        new = ranks.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
+        contrib = contrib.withColumnRenamed("dst", "id")
+        new = ranks.join(F.broadcast(contrib) if broadcastable else contrib, "id", "left").select(
             "id", "has_out", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"), F.col("rank").alias("old")
         )
         new = new.checkpoint(eager=True) if (i + 1) % CHECKPOINT_EVERY == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
