@@ -81,38 +81,48 @@ def pagerank(
     return ranks.select("id", "rank")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Label every node with the smallest id of its connected component (min-label propagation).
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest id of its connected component.
 
-    ``nodes``: column ``id``; ``edges``: ``a, b`` (undirected). Each round every node takes the
-    smallest label among itself and its neighbours; rounds stop when no label changes.
+    ``nodes``: column ``id``; ``edges``: ``a, b`` (undirected). Alternates two contractions until
+    the links stop changing: every node hands its smallest neighbour first to its larger, then to
+    its smaller neighbours. Each component shrinks to a star around its smallest id in a number
+    of rounds that grows with the logarithm of its size, also for long chains.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    und = (
-        edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
+    checkpoint_dir(nodes.sparkSession)
+    links = (
+        edges.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
         .distinct()
-        .repartition("src")
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint()
     )
-    labels = nodes.select("id").distinct().select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for i in range(max_iter):
-        offered = (
-            und.join(labels.select(F.col("id").alias("src"), "label"), "src")
-            .groupBy("dst")
-            .agg(F.min("label").alias("offer"))
+    seen = _fingerprint(links)
+    while seen[0]:
+        both = links.unionByName(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+        nearest = both.groupBy("hi").agg(F.least(F.min("lo"), F.first("hi")).alias("root"))
+        larger = (
+            links.join(nearest.withColumnRenamed("hi", "lo"), "lo").select("hi", F.col("root").alias("lo")).distinct()
         )
-        new = labels.join(offered.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")
+        smallest = larger.groupBy("hi").agg(F.min("lo").alias("root"))
+        links = (
+            larger.join(smallest, "hi")
+            .select(F.explode(F.array(F.struct("hi", "root"), F.struct(F.col("lo").alias("hi"), "root"))).alias("x"))
+            .select(F.col("x.hi").alias("hi"), F.col("x.root").alias("lo"))
+            .where(F.col("hi") != F.col("lo"))
+            .distinct()
+            .checkpoint()
         )
-        new = new.checkpoint(eager=True) if (i + 1) % CHECKPOINT_EVERY == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.drop("old")
-        if not changed:
+        before, seen = seen, _fingerprint(links)
+        if seen == before:
             break
-    und.unpersist()
-    return labels.select("id", F.col("label").alias("component"))
+    roots = links.select(F.col("hi").alias("id"), F.col("lo").alias("root"))
+    return nodes.select("id").distinct().join(roots, "id", "left").select("id", F.coalesce("root", "id").alias("component"))
+
+
+def _fingerprint(links: DataFrame) -> tuple[int, int]:
+    """Number of links and a sum of their hashes: equal when nothing changed."""
+    row = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+    return row[0], int(row[1] or 0)
 
 
 def tree_roots(nodes: DataFrame, max_depth: int = 64) -> DataFrame:

@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civicspark.session import checkpoint_dir
+
 
 def write_table(
     df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite"
@@ -35,6 +37,20 @@ def write_and_read(
     return read_stored(df.sparkSession, path, columns)
 
 
+def scratch_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a new folder in the shared checkpoint storage and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but computes ``df`` once, compresses it, and lets later
+    reads skip columns. The folder outlives lost executors and goes when the session ends.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    fs, hpath, _ = _fs(spark, path)
+    fs.deleteOnExit(hpath)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
