@@ -20,6 +20,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,11 @@ OWN_CLASSES, ENDINGS = 31, 32
 RARE = OWN_CLASSES + ENDINGS
 CLASSES = RARE + 1
 HEAD_WORDS = 1 << 17
-FEATURE_ROWS = 1 << 14
+FEATURE_BITS = 14
+FEATURE_ROWS = 1 << FEATURE_BITS
 ROUNDS = 2
 STEP_TOKENS = 4096
+SHORT_RUN = 16
 LEARNING_RATE = 0.3
 COUNTED_WORDS = 400_000
 END = b""
@@ -125,32 +128,56 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
 
 def feature_rows(numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Rows of the weight table that are active at each token, shape (tokens, 4)."""
-    place = np.arange(len(numbers)) - np.repeat(starts, np.diff(np.append(starts, len(numbers))))
-    before = [np.where(place >= back, np.roll(numbers, back), -1) for back in range(1, CONTEXT + 1)]
-    keys = [(b + 2) * (2 * i + 1) + (i << 40) for i, b in enumerate(before)] + [(before[0] + 2) * 1_000_003 + before[1] + (9 << 40)]
-    mixed = [(k.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(50) for k in keys]
-    return np.stack(mixed, axis=1).astype(np.int64) % FEATURE_ROWS
-
-
-def class_log_probabilities(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    before = [numbers + 2]
+    for back in range(1, CONTEXT + 1):
+        shifted = np.concatenate([np.ones(1, np.int64), before[-1][:-1]])
+        shifted[starts] = 1
+        before.append(shifted)
+    keys = [b * (2 * i + 1) + (i << 40) for i, b in enumerate(before[1:])] + [before[1] * 1_000_003 + before[2] + (9 << 40)]
+    mixed = np.stack(keys, axis=1).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
+
+
+def class_odds(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Logits of all classes at each token, their exponentials, and the sums of these."""
     logits = weights[rows[:, 0]]
     for column in range(1, rows.shape[1]):
         logits += weights[rows[:, column]]
     logits += prior
     logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    odds = np.exp(logits)
+    return logits, odds, odds.sum(axis=1, keepdims=True)
+
+
+def group_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of runs of rows that start at ``first``: long runs one by one, short ones side by side."""
+    size = np.diff(np.append(first, len(values)))
+    order = np.argsort(-size, kind="stable")
+    size, start = size[order], first[order]
+    sums = values[start]
+    long = int(np.searchsorted(-size, -SHORT_RUN, "left"))
+    for i in range(long):
+        sums[i] = values[start[i] : start[i] + size[i]].sum(axis=0)
+    for ahead in range(1, SHORT_RUN):
+        until = int(np.searchsorted(-size, -ahead, "left"))
+        sums[long:until] += values[start[long:until] + ahead]
+    in_place = np.empty_like(sums)
+    in_place[order] = sums
+    return in_place
 
 
 def gradient_steps(weights: np.ndarray, prior: np.ndarray, memory: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
     """Adaptive gradient steps over tokens, in place, ``STEP_TOKENS`` at a time."""
     for at in range(0, len(rows), STEP_TOKENS):
         part, target = rows[at : at + STEP_TOKENS], classes[at : at + STEP_TOKENS]
-        error = -np.exp(class_log_probabilities(weights, prior, part))
+        _, error, total = class_odds(weights, prior, part)
+        error /= -total
         error[np.arange(len(part)), target] += 1
         flat = part.ravel()
-        order = np.argsort(flat, kind="stable")
-        touched, first = np.unique(flat[order], return_index=True)
-        slope = np.add.reduceat(error[order // part.shape[1]], first, axis=0)
+        order = np.argsort(flat.astype(np.int16), kind="stable")
+        in_order = flat[order]
+        first = np.flatnonzero(np.append(True, in_order[1:] != in_order[:-1]))
+        touched, slope = in_order[first], group_sums(error[order // part.shape[1]], first)
         memory[touched] += np.einsum("ij,ij->i", slope, slope) / CLASSES
         weights[touched] += LEARNING_RATE * slope / np.sqrt(memory[touched] + 1)[:, None]
 
@@ -165,7 +192,7 @@ def numbered(batch: pa.RecordBatch, numbers: Numbers) -> Iterator[tuple[int, lis
         size += len(group[-1])
         if size > 100_000 or row == len(texts) - 1:
             lengths = np.fromiter(map(len, group), np.int64, len(group))
-            codes = np.fromiter((numbers[w] for words in group for w in words), np.int64, size)
+            codes = np.fromiter(map(numbers.__getitem__, chain.from_iterable(group)), np.int64, size)
             yield first, group, codes, np.cumsum(lengths) - lengths
             group, first, size = [], row + 1, 0
 
@@ -252,9 +279,10 @@ def score(docs: DataFrame, counts: DataFrame, known: Vocabulary, weights: np.nda
                 chosen, rare = np.empty(len(codes)), np.empty(len(codes))
                 for at in range(0, len(codes), STEP_TOKENS):
                     part = slice(at, at + STEP_TOKENS)
-                    logs = class_log_probabilities(table, prior, rows[part])
-                    chosen[part] = logs[np.arange(len(logs)), words.classes[codes[part]]]
-                    rare[part] = logs[:, RARE]
+                    logits, _, total = class_odds(table, prior, rows[part])
+                    total = np.log(total[:, 0])
+                    chosen[part] = logits[np.arange(len(logits)), words.classes[codes[part]]] - total
+                    rare[part] = logits[:, RARE] - total
                 chosen, rare = chosen * LOG10_E, rare * LOG10_E
                 in_head = codes < HEAD_WORDS
                 lengths = np.diff(np.append(starts, len(codes)))
