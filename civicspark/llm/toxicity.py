@@ -1,8 +1,9 @@
 """Toxicity severity by cumulative-link ordinal regression.
 
-One weight per hashed word is shared by all ordered thresholds: ``P(grade >= k) = sigmoid(w.x - t_k)``
-with ``x`` marking the words that occur in a text. The expected severity is the sum of these
-probabilities. Marks, not frequencies, keep a few insults visible in a very long text.
+One weight per hashed feature is shared by all ordered thresholds: ``P(grade >= k) = sigmoid(w.x - t_k)``
+with ``x`` marking the words that occur in a text, and the beginnings of words, which inflected forms
+have in common. The expected severity is the sum of these probabilities. Marks, not frequencies, keep a
+few insults visible in a very long text.
 
 The model is fitted on a bounded sample of labelled documents (``max_training_rows``); every
 document is scored whole. Words enter the model only if their link to the grade is far beyond chance,
@@ -29,8 +30,10 @@ BUCKETS = 1 << 20
 MAX_TRAINING_ROWS = 20_000
 MIN_DOCUMENTS = 5
 MIN_Z = 5.0
-RIDGE = 0.05
-STEPS = 2_000
+STEM_BYTES = 4
+RIDGE = 0.02
+STEPS = 1_000
+STEP_SIZE = 0.05
 
 
 @dataclass
@@ -49,8 +52,9 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def word_buckets(text: str | None) -> np.ndarray:
-    """Sorted distinct buckets of a text's words."""
+    """Sorted distinct buckets of a text's words and of their beginnings."""
     words = set(plain_words(text))
+    words |= {w[:STEM_BYTES] + b"*" for w in words if len(w) > STEM_BYTES}
     return np.unique(np.fromiter((zlib.crc32(w) % BUCKETS for w in words), np.int64, len(words)))
 
 
@@ -73,8 +77,8 @@ def fit(marked: list[np.ndarray], grades: np.ndarray) -> SeverityModel:
     reached = np.array([(grades >= k).mean() for k in range(1, levels + 1)])
     thresholds = -np.log(np.clip(reached, 1e-6, 1 - 1e-6) / np.clip(1 - reached, 1e-6, 1))
     weights = np.zeros(len(picked))
-    memory_w, memory_t = np.full(len(picked), 1e-8), np.full(levels, 1e-8)
-    for _ in range(STEPS):
+    momentum, memory = np.zeros(len(picked) + levels), np.zeros(len(picked) + levels)
+    for step in range(1, STEPS + 1):
         score = np.bincount(rows, weights[columns], len(marked))
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         below, above = _sigmoid(edges[grades] - score), _sigmoid(edges[grades + 1] - score)
@@ -82,10 +86,12 @@ def fit(marked: list[np.ndarray], grades: np.ndarray) -> SeverityModel:
         slope_w = np.bincount(columns, (1 - above - below)[rows], len(picked)) + RIDGE * weights
         slope_t = np.bincount(grades, -above * (1 - above) / likelihood, levels + 1)[:levels]
         slope_t += np.bincount(grades, below * (1 - below) / likelihood, levels + 1)[1:]
-        memory_w += slope_w**2
-        memory_t += slope_t**2
-        weights -= 0.5 * slope_w / np.sqrt(memory_w)
-        thresholds = np.maximum.accumulate(thresholds - 0.1 * slope_t / np.sqrt(memory_t))
+        slope = np.concatenate([slope_w, slope_t])
+        momentum = 0.9 * momentum + 0.1 * slope
+        memory = 0.99 * memory + 0.01 * slope**2
+        change = STEP_SIZE * momentum / (1 - 0.9**step) / (np.sqrt(memory / (1 - 0.99**step)) + 1e-8)
+        weights -= change[: len(picked)]
+        thresholds = np.maximum.accumulate(thresholds - change[len(picked) :])
     full = np.zeros(BUCKETS)
     full[picked] = weights
     return SeverityModel(full, thresholds)
@@ -95,7 +101,7 @@ def train(docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAIN
     """Fit on at most ``max_training_rows`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``grade`` (0 is harmless). Near copies would repeat one opinion:
-    of texts that share both their lowest and highest word bucket only one is used.
+    of texts that share their two lowest and two highest buckets only one is used.
     """
     graded = labels.where(F.col("grade").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("grade").alias("grade"))
     sample = graded.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows)
@@ -105,11 +111,11 @@ def train(docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAIN
         return pa.array([word_buckets(t).astype(np.int32).tobytes() for t in texts.to_pylist()], pa.binary())
 
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "grade", buckets("text").alias("words"))
-    distinct: dict[tuple[int, int], tuple[np.ndarray, int]] = {}
+    distinct: dict[tuple[int, ...], tuple[np.ndarray, int]] = {}
     for _, grade, words in sorted(rows.collect()):
         marked = np.frombuffer(words, np.int32)
         if len(marked):
-            distinct.setdefault((int(marked[0]), int(marked[-1])), (marked, grade))
+            distinct.setdefault((*marked[:2].tolist(), *marked[-2:].tolist()), (marked, grade))
     return fit([m for m, _ in distinct.values()], np.array([g for _, g in distinct.values()], np.int64))
 
 
