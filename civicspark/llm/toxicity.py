@@ -63,16 +63,17 @@ def fit(marked: list[np.ndarray], grades: np.ndarray) -> SeverityModel:
     levels = int(grades.max()) if len(grades) else 0
     if levels == 0 or grades.min() == levels:
         return SeverityModel(np.zeros(BUCKETS), np.full(1, np.inf))
-    rows = np.repeat(np.arange(len(marked)), [len(m) for m in marked])
-    columns = np.concatenate(marked).astype(np.int64)
     excess = (grades > 0) - (grades > 0).mean()
-    seen = np.bincount(columns, minlength=BUCKETS)
-    z = np.bincount(columns, excess[rows], BUCKETS) / np.sqrt(np.maximum(seen, 1) * excess.var())
-    picked = np.flatnonzero((seen >= MIN_DOCUMENTS) & (np.abs(z) >= MIN_Z))
+    seen, pull = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS)
+    for buckets, more in zip(marked, excess):
+        seen[buckets] += 1
+        pull[buckets] += more
+    picked = np.flatnonzero((seen >= MIN_DOCUMENTS) & (np.abs(pull) >= MIN_Z * np.sqrt(seen * excess.var())))
     position = np.full(BUCKETS, -1)
     position[picked] = np.arange(len(picked))
-    inside = position[columns] >= 0
-    rows, columns = rows[inside], position[columns[inside]]
+    columns = [found[found >= 0] for found in (position[buckets] for buckets in marked)]
+    rows = np.repeat(np.arange(len(marked)), [len(c) for c in columns])
+    columns = np.concatenate(columns)
 
     reached = np.array([(grades >= k).mean() for k in range(1, levels + 1)])
     thresholds = -np.log(np.clip(reached, 1e-6, 1 - 1e-6) / np.clip(1 - reached, 1e-6, 1))
@@ -92,7 +93,7 @@ def fit(marked: list[np.ndarray], grades: np.ndarray) -> SeverityModel:
         change = STEP_SIZE * momentum / (1 - 0.9**step) / (np.sqrt(memory / (1 - 0.99**step)) + 1e-8)
         weights -= change[: len(picked)]
         thresholds = np.maximum.accumulate(thresholds - change[len(picked) :])
-    full = np.zeros(BUCKETS)
+    full = np.zeros(BUCKETS, np.float32)
     full[picked] = weights
     return SeverityModel(full, thresholds)
 
