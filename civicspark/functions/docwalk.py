@@ -18,6 +18,7 @@ Search rules, shared by every walker:
 from __future__ import annotations
 
 import json
+import re
 from collections import deque
 from collections.abc import Iterator
 
@@ -26,6 +27,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicspark.functions.xmljson import json_text
+
 
 def elements(value: object) -> list:
     """A value as a list of elements: a list gives its (flattened) elements, anything else itself."""
@@ -71,11 +74,11 @@ def pg_json_text(value: object) -> str:
     bytes, ``", "`` and ``": "`` separators, non-ASCII kept."""
     if isinstance(value, dict):
         keys = sorted(value, key=lambda k: (len(k.encode("utf-8")), k.encode("utf-8")))
-        inner = ", ".join(json.dumps(k, ensure_ascii=False) + ": " + pg_json_text(value[k]) for k in keys)
+        inner = ", ".join(json_text(k) + ": " + pg_json_text(value[k]) for k in keys)
         return "{" + inner + "}"
     if isinstance(value, list):
         return "[" + ", ".join(pg_json_text(v) for v in value) + "]"
-    return json.dumps(value, ensure_ascii=False)
+    return json_text(value)
 
 
 def element_text(value: object) -> str | None:
@@ -95,7 +98,7 @@ def _attr(value: object, name: str) -> str | None:
     got = value.get(name)
     if got is None:
         return None
-    return got if isinstance(got, str) else json.dumps(got, ensure_ascii=False)
+    return got if isinstance(got, str) else json_text(got)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -246,7 +249,7 @@ def bill_facts(doc: object) -> dict:
                                 mentions.append(
                                     {
                                         "committee_id": _attr(m, "@committee-id"),
-                                        "name_json": None if text is None else json.dumps(text, ensure_ascii=False),
+                                        "name_json": None if text is None else json_text(text),
                                     }
                                 )
     return {
@@ -263,12 +266,19 @@ def bill_facts(doc: object) -> dict:
     }
 
 
+# Escapes that may leave half a character, which no UTF-8 column can hold.
+LONE_SURROGATE = re.compile(r"\\u[dD][89a-fA-F]")
+
+
 def _loads(text: str | None) -> object:
     if text is None:
         return None
     try:
-        return json.loads(text)
-    except ValueError:
+        doc = json.loads(text)
+        if LONE_SURROGATE.search(text):
+            doc = json.loads(json_text(doc).encode("utf-8", "replace"))
+        return doc
+    except (ValueError, RecursionError):
         return None
 
 
@@ -306,7 +316,7 @@ def find_keys(doc: object, keys: frozenset[str]) -> list[dict]:
     for obj, depth in iter_objects(doc):
         for key, value in obj.items():
             if key in keys:
-                out.append({"key": key, "depth": depth, "value": json.dumps(value, ensure_ascii=False)})
+                out.append({"key": key, "depth": depth, "value": json_text(value)})
     return out
 
 

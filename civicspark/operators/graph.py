@@ -1,84 +1,48 @@
 """Iterative graph algorithms on DataFrames: PageRank, connected components, tree walks.
 
-Each iteration is a join of the (persisted) edge list with the current node values followed by a
-grouped aggregation; one small aggregate per iteration decides convergence. The lineage is cut
-with a reliable ``checkpoint()`` every few iterations, so long runs neither grow their plans nor
-lose progress to a lost executor.
+Each step joins the links with the current node values and groups the result; a small aggregate
+decides when to end. The lineage is cut with a reliable ``checkpoint()``, so long runs neither grow
+their plans nor lose progress to a lost executor.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.session import checkpoint_dir
 
-CHECKPOINT_EVERY = 4
-# Node tables up to this many rows are broadcast to the edge join (they are counted first).
-MAX_BROADCAST_NODES = 2_000_000
+STEPS_PER_JOB = 10
 
 
-def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tol: float = 1e-11,
-    max_iter: int = 500,
-) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-8) -> DataFrame:
     """PageRank with dangling-node mass spread evenly: the unique ranks summing to 1 with
     ``r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/W(u) + sum_{u dangling} r(u)/N)``.
 
-    ``nodes``: column ``id``; ``edges``: ``src, dst, w`` (positive weights). Iterates until the
-    L1 change falls below ``tol``.
+    ``nodes``: column ``id``; ``edges``: ``src, dst, w`` (positive weights). Up to scale the ranks
+    solve ``x(v) = 1 + d * sum_u x(u) w(u,v)/W(u)``, which needs no totals between steps, so
+    ``STEPS_PER_JOB`` steps run in one job. Ends when no rank can still change by more than ``tol``
+    of its value.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    nodes = nodes.select("id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("id", F.lit(0.0).alias("rank"))
+    checkpoint_dir(nodes.sparkSession)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("total_w"))
-    norm = (
-        edges.join(out_w, "src")
-        .select("src", "dst", (F.col("w") / F.col("total_w")).alias("p"))
-        .repartition("src")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    ranks = (
-        nodes.join(has_out, "id", "left")
-        .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank"))
-        .checkpoint(eager=True)
-    )
-    broadcastable = n <= MAX_BROADCAST_NODES
-    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for i in range(max_iter):
-        base = (1.0 - damping) / n + damping * dangling / n
-        src_ranks = ranks.select(F.col("id").alias("src"), "rank")
-        contrib = (
-            norm.join(F.broadcast(src_ranks) if broadcastable else src_ranks, "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-        )
-        contrib = contrib.withColumnRenamed("dst", "id")
-        new = ranks.join(F.broadcast(contrib) if broadcastable else contrib, "id", "left").select(
-            "id", "has_out", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"), F.col("rank").alias("old")
-        )
-        new = new.checkpoint(eager=True) if (i + 1) % CHECKPOINT_EVERY == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
-        # One action per iteration: the change and the next dangling mass together.
-        stats = new.agg(
-            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-            F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling"),
-        ).first()
-        ranks.unpersist()
-        ranks = new.drop("old")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] < tol:
+    links = edges.join(out_w, "src").select("src", "dst", (damping * F.col("w") / F.col("total_w")).alias("p")).checkpoint()
+    reached = links.select(F.col("dst").alias("src"), F.lit(1.0).alias("x")).distinct().checkpoint()
+    left = damping**STEPS_PER_JOB / (1 - damping**STEPS_PER_JOB)
+    while True:
+        after = reached
+        for _ in range(STEPS_PER_JOB):
+            given = links.join(after, "src", "left").select("dst", (F.col("p") * F.coalesce("x", F.lit(1.0))).alias("part"))
+            after = given.groupBy(F.col("dst").alias("src")).agg((1 + F.sum("part")).alias("x"))
+        after = after.checkpoint()
+        change = after.join(reached.withColumnRenamed("x", "old"), "src").agg(F.max((F.col("x") - F.col("old")) / F.col("x"))).first()[0]
+        reached = after
+        if not change or change * left < tol:
             break
-    norm.unpersist()
-    nodes.unpersist()
-    return ranks.select("id", "rank")
+    values = nodes.select("id").distinct().join(reached.withColumnRenamed("src", "id"), "id", "left")
+    values = values.select("id", F.coalesce("x", F.lit(1.0)).alias("x"))
+    total = values.agg(F.sum("x")).first()[0] or 1.0
+    return values.select("id", (F.col("x") / total).alias("rank"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -125,27 +89,27 @@ def _fingerprint(links: DataFrame) -> tuple[int, int]:
     return row[0], int(row[1] or 0)
 
 
-def tree_roots(nodes: DataFrame, max_depth: int = 64) -> DataFrame:
+def tree_roots(nodes: DataFrame) -> DataFrame:
     """Root and depth of every node of a forest given as ``id, parent_id`` (null parent = root).
 
-    Walks up one level per round by joining each node's current ancestor with its parent; a node
-    whose chain is longer than ``max_depth`` (or cyclic) keeps a null root.
+    A parent that is not a node itself is the root of its children. Every round doubles the way
+    each node has looked up, so chains of any depth end after a few rounds; nodes on or below a
+    circle have no root and keep null.
     """
-    parents = nodes.select("id", "parent_id").persist(StorageLevel.MEMORY_AND_DISK)
-    walk = parents.select("id", F.col("parent_id").alias("anc"), F.lit(0).alias("depth"))
-    done = walk.where(F.col("anc").isNull()).select("id", F.col("id").alias("root_id"), "depth")
-    todo = walk.where(F.col("anc").isNotNull()).select("id", "anc", F.lit(1).alias("depth"))
-    for _ in range(max_depth):
-        if todo.limit(1).count() == 0:
-            break
-        step = todo.join(parents.select(F.col("id").alias("anc"), F.col("parent_id").alias("up")), "anc", "left")
-        done = done.unionByName(
-            step.where(F.col("up").isNull()).select("id", F.col("anc").alias("root_id"), "depth")
-        )
-        todo = (
-            step.where(F.col("up").isNotNull())
-            .select("id", F.col("up").alias("anc"), (F.col("depth") + 1).alias("depth"))
-            .checkpoint(eager=True)
-        )
-    parents.unpersist()
-    return parents.join(done, "id", "left").select("id", "parent_id", "root_id", "depth")
+    checkpoint_dir(nodes.sparkSession)
+    known = nodes.select(F.col("id").alias("parent_id"), F.lit(True).alias("known")).distinct()
+    walk = nodes.join(known, "parent_id", "left").select(
+        "id",
+        "parent_id",
+        F.coalesce("parent_id", "id").alias("anc"),
+        F.when(F.col("parent_id").isNull(), 0).otherwise(1).cast("long").alias("depth"),
+        (F.col("parent_id").isNull() | F.col("known").isNull()).alias("ended"),
+    ).checkpoint()
+    longest, seen = walk.count(), 1
+    while seen <= longest and walk.where("not ended").limit(1).count():
+        up = walk.select(F.col("id").alias("anc"), F.col("anc").alias("next"), F.col("depth").alias("more"), F.col("ended").alias("ends"))
+        todo = walk.where("not ended").join(up, "anc")
+        todo = todo.select("id", "parent_id", F.col("next").alias("anc"), (F.col("depth") + F.col("more")).alias("depth"), F.col("ends").alias("ended"))
+        walk, seen = walk.where("ended").unionByName(todo).checkpoint(), 2 * seen
+    root, depth = F.when(F.col("ended"), F.col("anc")), F.when(F.col("ended"), F.col("depth").cast("int"))
+    return walk.select("id", "parent_id", root.alias("root_id"), depth.alias("depth"))

@@ -14,9 +14,6 @@ from pyspark.sql import Window
 # Far-future reference instant used to turn "latest start first" into an ascending number.
 FAR_FUTURE = "9999-12-31 00:00:00"
 
-# Largest range table joined by broadcast without bucketing, in rows.
-MAX_BROADCAST_RANGES = 100_000
-
 
 def latest_first(ts: Column) -> Column:
     """A number that increases as ``ts`` gets earlier (microseconds until a far-future instant)."""
@@ -34,18 +31,22 @@ def as_of_lookup(
     start: str = "start_at",
     end: str = "end_at",
     end_inclusive: bool = False,
+    skip_null_values: bool = False,
 ) -> DataFrame:
     """Add column ``out`` to every row of ``left``: ``right[value]`` of the row with an equal key
     whose period contains ``left[at]`` — latest start wins, ties go to the smallest value.
 
     A period is ``[start, end)`` (``[start, end]`` with ``end_inclusive``); a null end is open.
-    Right rows with a null key, start or value never match; a null ``at`` matches nothing. The
+    Right rows with a null key or start never match, nor does a null ``at``; a null value wins like
+    any other unless ``skip_null_values``. The
     join is an equi-join on the key (a hot member is split by adaptive skew handling) and the
     pick is a partially aggregated ``min_by`` grouped by the left row, so left rows are kept whole.
     """
     r = right.select(
         F.col(right_key).alias("_rk"), F.col(start).alias("_rs"), F.col(end).alias("_re"), F.col(value).alias("_rv")
-    ).where(F.col("_rk").isNotNull() & F.col("_rs").isNotNull() & F.col("_rv").isNotNull())
+    ).where(F.col("_rk").isNotNull() & F.col("_rs").isNotNull())
+    if skip_null_values:
+        r = r.where(F.col("_rv").isNotNull())
     left_cols = left.columns
     ends_after = (F.col(at) <= F.col("_re")) if end_inclusive else (F.col(at) < F.col("_re"))
     cond = (
@@ -56,7 +57,10 @@ def as_of_lookup(
     joined = left.join(r, cond, "left")
     pick = F.min_by(
         "_rv",
-        F.when(F.col("_rv").isNotNull(), F.struct(latest_first(F.col("_rs")).alias("k"), F.col("_rv").alias("v"))),
+        F.when(
+            F.col("_rs").isNotNull(),
+            F.struct(latest_first(F.col("_rs")).alias("k"), F.col("_rv").isNull().alias("none"), F.col("_rv").alias("v")),
+        ),
     )
     return joined.groupBy(*left_cols).agg(pick.alias(out))
 
@@ -69,42 +73,20 @@ def range_lookup(
     out: str,
     start: str = "start_at",
     end: str = "end_at",
-    max_broadcast_rows: int = MAX_BROADCAST_RANGES,
 ) -> DataFrame:
     """Add column ``out``: ``ranges[value]`` of the range with ``start <= at <= end`` (null end
     open), latest start first, ties to the smallest value; null when none matches.
 
-    Ranges without a key are few (sessions of a legislature), so they are counted first and
-    broadcast when within ``max_broadcast_rows``. Beyond that the join is bucketed by calendar
-    year: each range is listed under every year it touches and joined on the year of ``at``.
+    Ranges have no key, so each distinct date is looked up once and rows get the answer by an
+    equi-join on their date.
     """
     r = ranges.select(
         F.col(start).alias("_rs"), F.col(end).alias("_re"), F.col(value).alias("_rv")
     ).where(F.col("_rs").isNotNull() & F.col("_rv").isNotNull())
-    left_cols = left.columns
     within = (F.col("_rs") <= F.col(at)) & (F.col("_re").isNull() | (F.col(at) <= F.col("_re")))
-    if r.count() <= max_broadcast_rows:
-        joined = left.join(F.broadcast(r), within, "left")
-    else:
-        last_year = left.agg(F.max(F.year(at))).first()[0] or 0
-        bucketed = r.withColumn(
-            "_y",
-            F.explode(
-                F.sequence(
-                    F.year("_rs"),
-                    F.greatest(F.year("_rs"), F.coalesce(F.year("_re"), F.lit(last_year))),
-                )
-            ),
-        )
-        joined = left.withColumn("_y", F.year(at)).join(bucketed, ["_y"], "left")
-    pick = F.min_by(
-        "_rv",
-        F.when(
-            F.col("_rv").isNotNull() & within,
-            F.struct(latest_first(F.col("_rs")).alias("k"), F.col("_rv").alias("v")),
-        ),
-    )
-    return joined.groupBy(*left_cols).agg(pick.alias(out))
+    best = F.min_by("_rv", F.struct(latest_first(F.col("_rs")).alias("k"), F.col("_rv").alias("v")))
+    answers = left.select(at).distinct().join(r, within).groupBy(at).agg(best.alias(out))
+    return left.join(answers, at, "left").select(*left.columns, out)
 
 
 def merge_islands(periods: DataFrame, keys: list[str], start: str = "start_at", end: str = "end_at") -> DataFrame:

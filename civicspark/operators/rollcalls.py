@@ -157,14 +157,10 @@ def refetch_list(responses: DataFrame) -> DataFrame:
     successfully as well-formed XML."""
     r = classify_responses(responses)
     menus = _good_get(r.where(F.col("kind") == "menu"))
-    entries = menu_entries(menus.select("fetch_id", "fetched_at", "congress", "session", "url", "body"))
-    newest = latest(
-        entries.select("congress", "session", "fetch_id", "fetched_at").distinct(),
-        ["congress", "session"],
-        ["fetch_id"],
-    )
+    is_menu = F.try_variant_get(F.parse_json(xml_to_json_col("body")["json"]), "$.vote_summary", "variant").isNotNull()
+    newest = latest(menus.where(is_menu), ["congress", "session"], ["url", "body"])
     listed = (
-        entries.join(newest, ["congress", "session", "fetch_id"], "left_semi")
+        menu_entries(newest)
         .where(F.col("vote_number").isNotNull())
         .select(
             "congress",

@@ -137,7 +137,7 @@ def senate_id_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
         "raw_id", F.col("id").alias("senate_id"), "sponsor", "action_date"
     )
     return intervals.as_of_lookup(
-        rows, senate, "senate_id", "senate_id", "action_date", "bio_id", "bio_id"
+        rows, senate, "senate_id", "senate_id", "action_date", "bio_id", "bio_id", skip_null_values=True
     ).select("raw_id", "senate_id", "sponsor", "bio_id")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from civicspark.functions.docwalk import find_keys_col, path_profile_col
 from civicspark.operators import bills
-from civicspark.plans.store import write_and_read
+from civicspark.plans.store import scratch_table, write_and_read
 from civicspark.session import store_path
 from civicspark.sources.tables import read_table
 
@@ -24,9 +24,9 @@ DEEP_KEYS = ["congress", "legis-num", "legis-type", "action", "attestation-group
 class BillViews:
     """The bill tables derived from one search of the raw table, computed lazily.
 
-    The searched facts are persisted once, so a job that needs several bill tables parses each
-    document only once. ``keep_payload`` keeps ``raw_data`` for the history's ``data`` column;
-    analytics leave it out to keep the persisted rows small.
+    The searched facts are written once to scratch storage, so a job that needs several bill tables
+    parses each document only once and leaves nothing in Spark's cache. ``keep_payload`` keeps
+    ``raw_data`` for the history's ``data`` column and stores nothing.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, keep_payload: bool = False):
@@ -35,8 +35,8 @@ class BillViews:
         raw = read_table(spark, tables_dir, "bill_raw").select("raw_id", "raw_data")
         facts = bills.with_bill_facts(raw)
         if not keep_payload:
-            facts = facts.withColumn("raw_data", F.lit(None).cast("string"))
-        self.facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
+            facts = scratch_table(facts.withColumn("raw_data", F.lit(None).cast("string")), "bill-facts")
+        self.facts = facts
 
     @cached_property
     def versions(self) -> DataFrame:
@@ -164,19 +164,17 @@ def json_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_raw_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bill files loaded more than once with identical content.
 
-    Groups on the file name plus two independent hashes and the length of raw_data (about 200
-    bits), so the shuffle carries a fixed-size key instead of whole documents.
+    Groups on the file name and the SHA-256 of raw_data, so the shuffle carries a fixed-size key
+    instead of whole documents.
     """
     raw = read_table(spark, tables_dir, "bill_raw")
     keyed = raw.select(
         "raw_id",
         "raw_file",
-        F.md5("raw_data").alias("h"),
-        F.xxhash64("raw_data").alias("h2"),
-        F.length("raw_data").alias("n"),
+        F.sha2("raw_data", 256).alias("h"),
     )
     return (
-        keyed.groupBy("raw_file", "h", "h2", "n")
+        keyed.groupBy("raw_file", "h")
         .agg(
             F.min("raw_id").alias("first_raw_id"),
             F.max("raw_id").alias("last_raw_id"),
@@ -190,7 +188,7 @@ def duplicate_raw_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_raw_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw table without repeated loads of the same file content, keeping the first load.
 
-    The group key is (raw_file, hashes and length of raw_data); only ids travel through the
+    The group key is (raw_file, SHA-256 of raw_data); only ids travel through the
     shuffle, and the kept rows are then selected from the raw table by a semi-join on raw_id.
     """
     raw = read_table(spark, tables_dir, "bill_raw")
@@ -198,11 +196,9 @@ def dedupe_raw_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
         raw.select(
             "raw_id",
             "raw_file",
-            F.md5("raw_data").alias("h"),
-            F.xxhash64("raw_data").alias("h2"),
-            F.length("raw_data").alias("n"),
+            F.sha2("raw_data", 256).alias("h"),
         )
-        .groupBy("raw_file", "h", "h2", "n")
+        .groupBy("raw_file", "h")
         .agg(F.min("raw_id").alias("raw_id"))
         .select("raw_id")
     )

@@ -10,33 +10,21 @@ from civicspark.plans.bill_analytics import PERSON_TYPES
 from civicspark.plans.bill_tables import BillViews
 
 QUANTILES = [0.5, 0.9, 0.99]
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Groups whose sketch estimate is below this are counted exactly (cheap for small groups).
-EXACT_BELOW = 1000
+SKETCH_LOG2_ENTRIES = 14
 
 
 def approx_distinct_cosponsors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct cosponsors per year of action (HyperLogLog++ sketches).
+    """Estimated distinct cosponsors per year of action (theta sketches).
 
-    Each year keeps one fixed-size sketch, merged map-side. Years whose estimate is small are
-    recounted exactly from the same rows, so small counts are exact.
+    Each year keeps one sketch of bounded size, merged map-side. It counts up to its number of entries
+    exactly, and beyond with a standard error of about 1%.
     """
     views = BillViews(spark, tables_dir)
     rows = views.endorser_versions.where(
         F.col("accepted") & (F.col("sponsor") == "cosponsor") & F.col("id_type").isin(PERSON_TYPES)
     ).select(F.year("action_date").alias("year"), "id")
-    sketch = rows.groupBy("year").agg(F.approx_count_distinct("id", DISTINCT_RSD).alias("approx"))
-    small = sketch.where(F.col("approx") < EXACT_BELOW).select("year")
-    exact = (
-        rows.join(F.broadcast(small), rows["year"].eqNullSafe(small["year"]), "left_semi")
-        .groupBy("year")
-        .agg(F.countDistinct("id").alias("exact"))
-    )
-    joined = sketch.join(exact, sketch["year"].eqNullSafe(exact["year"]), "left").select(
-        sketch["year"], F.coalesce(exact["exact"], sketch["approx"]).alias("estimate")
-    )
-    return joined.select(F.col("year").cast("int"), F.col("estimate").cast("long"))
+    sketch = rows.groupBy("year").agg(F.theta_sketch_agg("id", SKETCH_LOG2_ENTRIES).alias("s"))
+    return sketch.select(F.col("year").cast("int"), F.theta_sketch_estimate("s").cast("long").alias("estimate"))
 
 
 def approx_cosponsor_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

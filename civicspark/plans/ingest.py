@@ -93,7 +93,7 @@ def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every entry of every downloaded archive; archives that cannot be opened give a null row."""
     archives = read_table(spark, tables_dir, "bill_archives").select("path", "content")
     entries = archives.select("path", archive_entries_col("content").alias("e"))
-    return entries.select(
+    return entries.where(F.col("e").isNull() | (F.size("e") > 0)).select(
         F.col("path").alias("archive"), F.explode_outer("e").alias("x")
     ).select("archive", F.col("x.member").alias("member"), F.col("x.size").alias("size"))
 

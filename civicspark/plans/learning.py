@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from civicspark.operators import bills
 from civicspark.operators.members import judged_rows
 from civicspark.plans.bill_tables import BillViews
+from civicspark.plans.store import scratch_table
 from civicspark.plans.members import member_directory_rows
 
 # Share of bills (by a hash of doc_id) held out for evaluation; versions of a bill stay together.
@@ -43,12 +44,12 @@ def referral_pipeline() -> Pipeline:
         stages=[
             StringIndexer(inputCol="committee_id", outputCol="label", handleInvalid="keep"),
             Tokenizer(inputCol="title", outputCol="words"),
-            HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 12),
+            HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 14),
             IDF(inputCol="tf", outputCol="tfidf"),
             StringIndexer(inputCol="sponsor", outputCol="sponsor_ix", handleInvalid="keep"),
             OneHotEncoder(inputCol="sponsor_ix", outputCol="sponsor_vec", handleInvalid="keep"),
             VectorAssembler(inputCols=["tfidf", "sponsor_vec"], outputCol="features"),
-            LogisticRegression(maxIter=30, regParam=0.01, family="multinomial"),
+            LogisticRegression(maxIter=50, regParam=0.01, family="multinomial"),
         ]
     )
 
@@ -59,7 +60,7 @@ def committee_referral_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns one row per held-out version: the committee it names, the predicted one and whether
     they agree, so accuracy is ``avg(correct)``.
     """
-    examples = referral_examples(BillViews(spark, tables_dir)).persist()
+    examples = scratch_table(referral_examples(BillViews(spark, tables_dir)), "referrals")
     model = referral_pipeline().fit(examples.where(~F.col("holdout")))
     labels = model.stages[0].labels
     scored = model.transform(examples.where(F.col("holdout")))

@@ -40,8 +40,7 @@ def roster_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     overlap = (
         (F.col("party_a") < F.col("party_b"))
-        & (F.col("end_b").isNull() | (F.col("start_a") < F.col("end_b")))
-        & (F.col("end_a").isNull() | (F.col("start_b") < F.col("end_a")))
+        & ((F.greatest("start_a", "start_b") < F.least("end_a", "end_b")) | (F.col("end_a").isNull() & F.col("end_b").isNull()))
     )
     return a.join(b, "bio_id").where(overlap).select(
         "bio_id",

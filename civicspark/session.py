@@ -7,6 +7,7 @@ Jobs never pick machine-local folders: checkpoints go to the folder the cluster
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -56,7 +57,8 @@ def store_root(spark: SparkSession) -> str:
 
 def store_path(spark: SparkSession, tables_dir: str, table: str) -> str:
     """Where table ``table`` built from the inputs in ``tables_dir`` is stored."""
-    dataset = os.path.basename(os.path.normpath(_strip_scheme(tables_dir))) or "default"
+    folder = os.path.normpath(_strip_scheme(tables_dir))
+    dataset = f"{os.path.basename(folder) or 'root'}-{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
     return f"{store_root(spark).rstrip('/')}/{dataset}/{table}"
 
 

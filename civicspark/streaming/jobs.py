@@ -28,10 +28,11 @@ from civicspark.sources.tables import read_table
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(INPUTS[name]).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(INPUTS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(tables_dir)
+    # A pattern, because a stream only takes single files that way; it matches a folder of files too.
+    return reader.parquet(f"{tables_dir}/{name}.parque[t]")
 
 
 def _run(query_builder, checkpoint: str) -> None:

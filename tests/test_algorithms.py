@@ -6,8 +6,10 @@ import datetime as dt
 import itertools
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from civicspark.operators import graph, intervals
+from civicspark.operators import graph, intervals, rollcalls
+from civicspark.plans import bill_tables
 from civicspark.plans.similarity import similar_pairs, title_words
 from conftest import rows_of
 
@@ -95,3 +97,46 @@ def test_near_duplicate_titles_recall_and_exact_similarity(spark):
     assert set(got) == set(truth)
     for k, v in truth.items():
         assert abs(got[k] - v) < 1e-12
+
+
+def test_tree_roots_of_long_chains_and_circles(spark):
+    chain = [(f"n{i}", f"n{i - 1}" if i else None) for i in range(150)]
+    nodes = spark.createDataFrame([*chain, ("a", "b"), ("b", "a"), ("c", "a"), ("d", "gone")], "id string, parent_id string")
+    found = {r.id: (r.root_id, r.depth) for r in graph.tree_roots(nodes).collect()}
+    assert all(found[f"n{i}"] == ("n0", i) for i in range(150))
+    assert found["a"] == found["b"] == found["c"] == (None, None) and found["d"] == ("gone", 1)
+
+
+def test_components_of_a_long_path(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(400)], "a long, b long")
+    found = graph.connected_components(spark.range(402), edges).collect()
+    assert {r.id: r.component for r in found} == {**dict.fromkeys(range(401), 0), 401: 401}
+
+
+def test_latest_period_wins_even_without_a_value(spark):
+    left = spark.createDataFrame([(1, "m", "2020-06-01")], "raw_id int, id string, at string").withColumn("at", F.col("at").cast("timestamp_ntz"))
+    rows = [("m", "2019-01-01", None, 7), ("m", "2020-01-01", None, None)]
+    right = spark.createDataFrame(rows, "bio_id string, start_at string, end_at string, party_id int")
+    right = right.withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("start_at", "end_at")})
+    look = lambda **how: intervals.as_of_lookup(left, right, "id", "bio_id", "at", "party_id", "party", **how).first().party
+    assert look() is None and look(skip_null_values=True) == 7
+
+
+def test_newer_empty_menu_replaces_the_older_one(spark):
+    # Made-up responses of one session: first a menu with a vote, then one without.
+    url = "https://x/roll_call_lists/vote_menu_117_1.xml"
+    full = "<vote_summary><votes><vote><vote_number>00001</vote_number></vote></votes></vote_summary>"
+    rows = [(1, 1, url, "GET", 200, "2021-01-01", full), (2, 2, url, "GET", 200, "2021-02-01", "<vote_summary><congress>117</congress></vote_summary>")]
+    responses = spark.createDataFrame(rows, "fetch_id long, crawl_id long, url string, method string, status int, fetched_at string, body string")
+    responses = responses.withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
+    assert rollcalls.refetch_list(responses.where("fetch_id = 1")).count() == 1
+    assert rollcalls.refetch_list(responses).count() == 0
+
+
+def test_replaced_tables_are_read_anew(spark, sf, odd, tmp_path):
+    raw = spark.read.parquet(f"{sf}/bill_raw.parquet")
+    for part in ("raw_id % 2 = 0", "raw_id % 2 = 1"):
+        raw.where(part).write.mode("overwrite").parquet(f"{tmp_path}/bill_raw.parquet")
+        spark.catalog.refreshByPath(f"{tmp_path}/bill_raw.parquet")
+        history = bill_tables.build_document_history(spark, str(tmp_path)).count()
+        assert history + bill_tables.bill_rejects(spark, str(tmp_path)).count() == raw.where(part).count()

@@ -1,10 +1,10 @@
-"""XML conversion and the deep document walkers, without Spark."""
+"""XML conversion and the deep document walkers."""
 
 from __future__ import annotations
 
 import json
 
-from civicspark.functions.docwalk import bill_facts, find_keys, path_profile
+from civicspark.functions.docwalk import bill_facts, find_keys, find_keys_col, path_profile
 from civicspark.functions.xmljson import xml_to_json
 
 
@@ -22,8 +22,26 @@ def test_xml_rejects():
     assert xml_to_json("  \n ")[1] == "empty"
     assert xml_to_json("<bill><form></bill>")[1] == "malformed"
     assert xml_to_json("<a/>junk")[1] == "malformed"
-    # an internal entity declaration is refused rather than expanded
-    assert xml_to_json('<!DOCTYPE a [<!ENTITY x "yyyy">]><a>&x;&x;</a>')[1] == "malformed"
+    # entities that feed on each other (made up for this test) are an attack, not a document
+    bomb = "".join(f'<!ENTITY e{i + 1} "{f"&e{i};" * 20}">' for i in range(8))
+    assert xml_to_json(f'<!DOCTYPE a [<!ENTITY e0 "boom">{bomb}]><a>&e8;</a>')[1] == "malformed"
+
+
+def test_any_well_formed_document_converts():
+    assert xml_to_json('<!DOCTYPE a [<!ENTITY x "yyyy">]><a>&x;&x;</a>') == ('{"a": "yyyyyyyy"}', None)
+    latin = '<?xml version="1.0" encoding="ISO-8859-1"?><a>café</a>'
+    assert xml_to_json(latin.encode("latin-1")) == ('{"a": "café"}', None)
+    assert xml_to_json('<?xml version="1.0" encoding="UTF-16"?><a>é</a>'.encode("utf-16")) == ('{"a": "é"}', None)
+    deep, error = xml_to_json("<a>" * 200_000 + "x" + "</a>" * 200_000)
+    assert error is None and deep.startswith('{"a": {"a": ') and deep.count("{") == 200_000
+
+
+def test_odd_documents_do_not_end_a_job(spark):
+    # Made-up documents: half a character, and nesting deeper than the parser can follow.
+    rows = [(1, '{"bill": {"congress": "a\\ud800b"}}'), (2, '{"a":' * 200_000 + "1" + "}" * 200_000), (3, '{"congress": "x"}')]
+    docs = spark.createDataFrame(rows, "id int, doc string")
+    found = {r.id: [m.value for m in r.m] for r in docs.select("id", find_keys_col("doc", ["congress"]).alias("m")).collect()}
+    assert found == {1: ['"a?b"'], 2: [], 3: ['"x"']}
 
 
 def test_find_keys_depth_and_lists():
