@@ -112,9 +112,10 @@ def train(docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAIN
         return pa.array([word_buckets(t).astype(np.int32).tobytes() for t in texts.to_pylist()], pa.binary())
 
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "grade", buckets("text").alias("words"))
+    table = rows.toArrow().sort_by([("doc_id", "ascending"), ("grade", "ascending")])
     distinct: dict[tuple[int, ...], tuple[np.ndarray, int]] = {}
-    for _, grade, words in sorted(rows.collect()):
-        marked = np.frombuffer(words, np.int32)
+    for grade, words in zip(table.column("grade").to_pylist(), table.column("words")):
+        marked = np.frombuffer(words.as_buffer(), np.int32)
         if len(marked):
             distinct.setdefault((*marked[:2].tolist(), *marked[-2:].tolist()), (marked, grade))
     return fit([m for m, _ in distinct.values()], np.array([g for _, g in distinct.values()], np.int64))
