@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark.functions.xmljson import xml_to_json_col
 from civicspark.operators.ids import assign_ids
-from civicspark.plans.store import path_exists, read_stored, write_table
+from civicspark.plans.store import path_exists, read_stored, scratch_table, write_table
 from civicspark.session import store_path
 from civicspark.sources.archives import archive_entries_col, archive_xml_members_col
 from civicspark.sources.tables import read_table
@@ -43,44 +42,38 @@ def converted_files(files: DataFrame, pattern: str = LANDING_FILE) -> DataFrame:
     ).select("path", "modified_at", F.col("c.json").alias("json"), F.col("c.error").alias("error"))
 
 
-def next_raw_id_base(raw: DataFrame) -> int:
-    """The largest raw_id already loaded (0 when the table is empty)."""
-    return int(raw.agg(F.max("raw_id")).first()[0] or 0)
+def load_rows(spark: SparkSession, tables_dir: str, table: str, rows: DataFrame, order: list[str]) -> DataFrame:
+    """Append converted files to a stored raw table and return the stored rows of all of them.
 
-
-def accepted_files(converted: DataFrame, base: int, loaded_at) -> DataFrame:
-    """Raw rows for the accepted files: ids above ``base`` in path order."""
-    ok = converted.where(F.col("error").isNull()).select("path", "json")
-    with_ids = assign_ids(ok, ["path"], base, "raw_id")
-    return with_ids.select(
-        "raw_id", F.col("json").alias("raw_data"), F.col("path").alias("raw_file"), loaded_at.alias("raw_date")
-    )
-
-
-def _append_new(spark: SparkSession, rows: DataFrame, target: str, key: str) -> None:
-    """Append rows whose ``key`` is not stored yet, so that a rerun adds nothing twice."""
+    ``rows`` has ``raw_file``, ``raw_data`` and the columns of ``order``. A file already stored with the
+    same content keeps its row; new files and new contents get ids above every id of the raw table
+    and of this one, in ``order``.
+    """
+    target = store_path(spark, tables_dir, table)
+    same = ["raw_file", "digest"]
+    rows = rows.withColumn("digest", F.sha2("raw_data", 256))
+    new, largest = rows, read_table(spark, tables_dir, "bill_raw").select("raw_id")
     if path_exists(spark, target):
-        rows = rows.join(read_stored(spark, target, [key]), key, "left_anti")
-        write_table(rows, target, mode="append")
-    else:
-        write_table(rows, target)
+        stored = read_stored(spark, target)
+        new = rows.join(stored.select("raw_file", F.sha2("raw_data", 256).alias("digest")), same, "left_anti")
+        largest = largest.unionByName(stored.select("raw_id"))
+    numbered = assign_ids(new, order, int(largest.agg(F.max("raw_id")).first()[0] or 0), "raw_id")
+    columns = ["raw_id", "raw_data", "raw_file", "raw_date"]
+    write_table(numbered.withColumn("raw_date", load_time()).select(*columns), target, mode="append")
+    kept = read_stored(spark, target).withColumn("digest", F.sha2("raw_data", 256))
+    return kept.join(rows.select(*same), same, "left_semi").select(*columns)
 
 
 def ingest_bill_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load newly arrived bill XML files into the raw table as JSON; unreadable files are set aside.
 
-    Returns the accepted rows of this load. They are appended to the stored raw table (files
-    already stored are not appended again) and rejects are stored beside it.
+    Returns the stored rows of the accepted files; rejects are stored beside them.
     """
-    files = read_table(spark, tables_dir, "bill_files")
-    base = next_raw_id_base(read_table(spark, tables_dir, "bill_raw").select("raw_id"))
-    converted = converted_files(files).persist(StorageLevel.MEMORY_AND_DISK)
-    accepted = accepted_files(converted, base, load_time()).persist(StorageLevel.MEMORY_AND_DISK)
-    _append_new(spark, accepted, store_path(spark, tables_dir, "raw_loaded"), "raw_file")
+    converted = scratch_table(converted_files(read_table(spark, tables_dir, "bill_files")), "converted-files")
     rejects = converted.where(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"))
     write_table(rejects, store_path(spark, tables_dir, "raw_file_rejects"))
-    converted.unpersist()
-    return accepted
+    accepted = converted.where(F.col("error").isNull()).select(F.col("path").alias("raw_file"), F.col("json").alias("raw_data"))
+    return load_rows(spark, tables_dir, "raw_loaded", accepted, ["raw_file"])
 
 
 def bill_file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,19 +98,10 @@ def ingest_bill_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     the existing maximum in (archive path, member name) order.
     """
     archives = read_table(spark, tables_dir, "bill_archives").select("path", "content")
-    base = next_raw_id_base(read_table(spark, tables_dir, "bill_raw").select("raw_id"))
-    loaded = archives.select("path", archive_xml_members_col("content").alias("m")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    loaded = scratch_table(archives.select("path", archive_xml_members_col("content").alias("m")), "archive-members")
     members = loaded.select("path", F.explode("m").alias("x")).select(
         "path", F.col("x.member").alias("member"), F.col("x.json").alias("json"), F.col("x.error").alias("error")
     )
-    ok = members.where(F.col("error").isNull())
-    with_ids = assign_ids(ok, ["path", "member"], base, "raw_id")
-    accepted = with_ids.select(
-        "raw_id", F.col("json").alias("raw_data"), F.col("member").alias("raw_file"), load_time().alias("raw_date")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    _append_new(spark, accepted, store_path(spark, tables_dir, "raw_loaded_archives"), "raw_file")
     rejects = loaded.where(F.col("m").isNull()).select(
         F.col("path").alias("archive"), F.lit(None).cast("string").alias("member"), F.lit("unreadable_archive").alias("reason")
     ).unionByName(
@@ -126,8 +110,9 @@ def ingest_bill_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     )
     write_table(rejects, store_path(spark, tables_dir, "raw_archive_rejects"))
-    loaded.unpersist()
-    return accepted
+    accepted = members.where(F.col("error").isNull())
+    accepted = accepted.select("path", F.col("member").alias("raw_file"), F.col("json").alias("raw_data"))
+    return load_rows(spark, tables_dir, "raw_loaded_archives", accepted, ["path", "raw_file"])
 
 
 def manifest_zip_links(spark: SparkSession, tables_dir: str) -> DataFrame:

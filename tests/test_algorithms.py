@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from civicspark.operators import graph, intervals, rollcalls
-from civicspark.plans import bill_tables
+from civicspark.plans import bill_tables, ingest
 from civicspark.plans.similarity import similar_pairs, title_words
 from conftest import rows_of
 
@@ -140,3 +140,18 @@ def test_replaced_tables_are_read_anew(spark, sf, odd, tmp_path):
         spark.catalog.refreshByPath(f"{tmp_path}/bill_raw.parquet")
         history = bill_tables.build_document_history(spark, str(tmp_path)).count()
         assert history + bill_tables.bill_rejects(spark, str(tmp_path)).count() == raw.where(part).count()
+
+
+def test_second_load_numbers_only_what_is_new(spark, sf, tmp_path):
+    spark.read.parquet(f"{sf}/bill_raw.parquet").limit(5).write.parquet(f"{tmp_path}/bill_raw.parquet")
+
+    def load(files):
+        rows = [(f"/landing/bills/117/hr/{name}.xml", dt.datetime(2021, 1, 1), text) for name, text in files.items()]
+        files = spark.createDataFrame(rows, "path string, modified_at timestamp_ntz, content string")
+        files.write.mode("overwrite").parquet(f"{tmp_path}/bill_files.parquet")
+        return {(r.raw_file[-5], r.raw_data): r.raw_id for r in ingest.ingest_bill_files(spark, str(tmp_path)).collect()}
+
+    first = load({"a": "<b>1</b>", "b": "<b>2</b>"})
+    again = load({"a": "<b>1</b>", "b": "<b>3</b>", "c": "<b>4</b>"})
+    assert again["a", '{"b": "1"}'] == first["a", '{"b": "1"}']
+    assert sorted(again.values())[1:] == [max(first.values()) + 1, max(first.values()) + 2]
