@@ -43,7 +43,8 @@ LEARNING_RATE = 0.3
 COUNTED_WORDS = 400_000
 END = b""
 HASH_SEED = 42
-LOG10_E = float(np.log10(np.e))
+# Four exponentials of such weights and a prior stay within single precision.
+LARGEST_WEIGHT = 12.0
 CONTEXT = 3
 
 
@@ -138,48 +139,65 @@ def feature_rows(numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return (mixed >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
 
 
-def class_odds(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Logits of all classes at each token, their exponentials, and the sums of these."""
-    logits = weights[rows[:, 0]]
+def class_shares(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Probability of every class at each token."""
+    odds = weights.take(rows[:, 0], axis=0)
     for column in range(1, rows.shape[1]):
-        logits += weights[rows[:, column]]
-    logits += prior
-    logits -= logits.max(axis=1, keepdims=True)
-    odds = np.exp(logits)
-    return logits, odds, odds.sum(axis=1, keepdims=True)
+        odds += weights.take(rows[:, column], axis=0)
+    odds += prior
+    odds -= odds.max(axis=1, keepdims=True)
+    np.exp(odds, out=odds)
+    odds *= (1 / (odds @ np.ones(CLASSES, np.float32)))[:, None]
+    return odds
 
 
-def group_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Sums of runs of rows that start at ``first``: long runs one by one, short ones side by side."""
-    size = np.diff(np.append(first, len(values)))
+def multiplied_shares(factors: np.ndarray, prior: np.ndarray, rows: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 probability of the wanted class and of the class of rare words at each token.
+
+    ``factors`` and ``prior`` are exponentials, so a text needs no exponential of its own.
+    """
+    odds = factors.take(rows[:, 0], axis=0)
+    for column in range(1, rows.shape[1]):
+        odds *= factors.take(rows[:, column], axis=0)
+    odds *= prior
+    total = np.log10(odds @ np.ones(CLASSES, np.float32))
+    return np.log10(odds[np.arange(len(odds)), wanted]) - total, np.log10(odds[:, RARE]) - total
+
+
+def group_sums(values: np.ndarray, picked: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of ``values[picked]`` over runs that start at ``first``, longest run first, and the runs' order.
+
+    Long runs are summed one by one, short ones side by side.
+    """
+    size = np.diff(np.append(first, len(picked)))
     order = np.argsort(-size, kind="stable")
     size, start = size[order], first[order]
-    sums = values[start]
+    sums = values.take(picked[start], axis=0)
     long = int(np.searchsorted(-size, -SHORT_RUN, "left"))
     for i in range(long):
-        sums[i] = values[start[i] : start[i] + size[i]].sum(axis=0)
+        sums[i] = values.take(picked[start[i] : start[i] + size[i]], axis=0).sum(axis=0)
     for ahead in range(1, SHORT_RUN):
         until = int(np.searchsorted(-size, -ahead, "left"))
-        sums[long:until] += values[start[long:until] + ahead]
-    in_place = np.empty_like(sums)
-    in_place[order] = sums
-    return in_place
+        sums[long:until] += values.take(picked[start[long:until] + ahead], axis=0)
+    return order, sums
 
 
 def gradient_steps(weights: np.ndarray, prior: np.ndarray, memory: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
     """Adaptive gradient steps over tokens, in place, ``STEP_TOKENS`` at a time."""
     for at in range(0, len(rows), STEP_TOKENS):
         part, target = rows[at : at + STEP_TOKENS], classes[at : at + STEP_TOKENS]
-        _, error, total = class_odds(weights, prior, part)
-        error /= -total
-        error[np.arange(len(part)), target] += 1
+        error = class_shares(weights, prior, part)
+        error[np.arange(len(part)), target] -= 1
         flat = part.ravel()
         order = np.argsort(flat.astype(np.int16), kind="stable")
         in_order = flat[order]
         first = np.flatnonzero(np.append(True, in_order[1:] != in_order[:-1]))
-        touched, slope = in_order[first], group_sums(error[order // part.shape[1]], first)
-        memory[touched] += np.einsum("ij,ij->i", slope, slope) / CLASSES
-        weights[touched] += LEARNING_RATE * slope / np.sqrt(memory[touched] + 1)[:, None]
+        longest_first, slope = group_sums(error, order // part.shape[1], first)
+        touched = in_order[first[longest_first]]
+        squares = memory.take(touched) + np.einsum("ij,ij->i", slope, slope) / CLASSES
+        memory[touched] = squares
+        slope *= (LEARNING_RATE / np.sqrt(squares + 1))[:, None]
+        weights[touched] = weights.take(touched, axis=0) - slope
 
 
 def numbered(batch: pa.RecordBatch, numbers: Numbers) -> Iterator[tuple[int, list[list[bytes]], np.ndarray, np.ndarray]]:
@@ -253,7 +271,7 @@ def train(docs: DataFrame, counts: DataFrame, known: Vocabulary) -> np.ndarray:
             seen = np.maximum(np.frombuffer(row.seen), 1)
             span = slice(row.block * block_rows, (row.block + 1) * block_rows)
             weights[span] += (np.frombuffer(row.change, np.float32).reshape(block_rows, CLASSES) / seen[:, None]).astype(np.float32)
-    return weights
+    return weights.clip(-LARGEST_WEIGHT, LARGEST_WEIGHT)
 
 
 def score(docs: DataFrame, counts: DataFrame, known: Vocabulary, weights: np.ndarray) -> DataFrame:
@@ -267,7 +285,7 @@ def score(docs: DataFrame, counts: DataFrame, known: Vocabulary, weights: np.nda
     def partly(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, table = shared.value
         numbers = Numbers((w, i) for i, w in enumerate(words.words))
-        prior = words.class_prior()
+        factors, prior = np.exp(table), np.exp(words.class_prior())
         head_base = np.zeros(HEAD_WORDS + ENDINGS)
         head_base[: len(words.words)] = np.log10(words.counts + 0.5)
         floor = np.log10(words.total + 0.5 * (words.distinct + 1))
@@ -279,11 +297,7 @@ def score(docs: DataFrame, counts: DataFrame, known: Vocabulary, weights: np.nda
                 chosen, rare = np.empty(len(codes)), np.empty(len(codes))
                 for at in range(0, len(codes), STEP_TOKENS):
                     part = slice(at, at + STEP_TOKENS)
-                    logits, _, total = class_odds(table, prior, rows[part])
-                    total = np.log(total[:, 0])
-                    chosen[part] = logits[np.arange(len(logits)), words.classes[codes[part]]] - total
-                    rare[part] = logits[:, RARE] - total
-                chosen, rare = chosen * LOG10_E, rare * LOG10_E
+                    chosen[part], rare[part] = multiplied_shares(factors, prior, rows[part], words.classes[codes[part]])
                 in_head = codes < HEAD_WORDS
                 lengths = np.diff(np.append(starts, len(codes)))
                 sums = lambda values: np.add.reduceat(np.where(in_head, values, 0.0), starts)

@@ -78,8 +78,12 @@ def test_class_probabilities_sum_to_one():
     rng = np.random.default_rng(1)
     weights = rng.normal(size=(maxent_lm.FEATURE_ROWS, maxent_lm.CLASSES)).astype(np.float32)
     rows = maxent_lm.feature_rows(np.arange(50), np.array([0, 20]))
-    logits, odds, total = maxent_lm.class_odds(weights, np.zeros(maxent_lm.CLASSES, np.float32), rows)
-    assert np.allclose((odds / total).sum(axis=1), 1, atol=1e-5) and logits.max() <= 0
+    prior, wanted = np.zeros(maxent_lm.CLASSES, np.float32), np.arange(50)
+    shares = maxent_lm.class_shares(weights, prior, rows)
+    assert np.allclose(shares.sum(axis=1), 1, atol=1e-5)
+    chosen, rare = maxent_lm.multiplied_shares(np.exp(weights), np.exp(prior), rows, wanted)
+    assert np.allclose(chosen, np.log10(shares[wanted, wanted]), atol=1e-4)
+    assert np.allclose(rare, np.log10(shares[:, maxent_lm.RARE]), atol=1e-4)
     assert (rows[0] == rows[20]).all()
 
 
