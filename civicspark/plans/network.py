@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark.operators import bills, graph
-from civicspark.plans.bill_analytics import PERSON_TYPES, cosponsor_pairs_of
+from civicspark.plans.bill_analytics import PERSON_TYPES
 from civicspark.plans.bill_tables import BillViews
 from civicspark.sources.tables import read_table
 
@@ -34,11 +34,13 @@ def cosponsor_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cosponsor_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Connected groups of the co-appearance network, named by their smallest member id."""
-    views = BillViews(spark, tables_dir)
-    nodes = bills.version_people(views.facts).select(F.explode("ids").alias("id"))
-    pairs = cosponsor_pairs_of(views, 1).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-    return graph.connected_components(nodes, pairs)
+    """Connected groups of the co-appearance network, named by their smallest member id.
+
+    Members of one version are connected anyway, so each is linked to the version's first id only.
+    """
+    people = bills.version_people(BillViews(spark, tables_dir).facts)
+    links = people.select(F.explode("ids").alias("a"), F.get("ids", 0).alias("b"))
+    return graph.connected_components(links.select(F.col("a").alias("id")), links)
 
 
 # Subcommittee ids share the first three characters of their full committee, whose id ends in 00.
