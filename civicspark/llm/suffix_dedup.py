@@ -31,7 +31,8 @@ LENGTH = 400
 GRAM = 64
 BASE = 0x9E3779B97F4A7C15
 CHUNK_BYTES = 1 << 19
-PLACE_BITS = 24
+# Places are packed into the low bits of hashes, so marks are looked for in pieces of so many places.
+PLACE_BITS = 22
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -54,6 +55,25 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:count], ahead[width - 1 : width - 1 + count])
 
 
+def marked_places(data: np.ndarray, wanted: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Marked places of the ``wanted`` strings of ``length`` bytes, and the hashes there.
+
+    Pieces overlap by ``length - 1`` bytes, so each string lies whole in one of them.
+    """
+    low = np.uint64((1 << PLACE_BITS) - 1)
+    step = (1 << PLACE_BITS) - length
+    places, found = [], []
+    for at in range(0, len(wanted), step):
+        hashes = gram_hashes(data[at : at + step + length - 1])
+        keyed = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
+        least = sliding_minimum(keyed, length - GRAM + 1)
+        picked = np.unique((least[wanted[at : at + step]] & low).astype(np.int64))
+        places.append(picked + at)
+        found.append(hashes[picked].view(np.int64))
+    distinct, first = np.unique(np.concatenate(places), return_index=True)
+    return distinct, np.concatenate(found)[first]
+
+
 def marks(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Marks of texts of at least ``length`` bytes, and the runs of a short repeated phrase.
 
@@ -61,16 +81,12 @@ def marks(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.ndar
     """
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     starts = np.cumsum(sizes) - sizes
-    hashes = gram_hashes(np.frombuffer(b"".join(texts), np.uint8))
-    low = np.uint64((1 << PLACE_BITS) - 1)
-    keyed = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
-    least = sliding_minimum(keyed, length - GRAM + 1)
-    inside = np.zeros(len(least) + 1, np.int64)
-    np.add.at(inside, starts, 1)
-    np.add.at(inside, starts + sizes - length + 1, -1)
-    places = np.unique((least[np.cumsum(inside[:-1]) > 0] & low).astype(np.int64))
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    inside = np.zeros(len(data) - length + 2, np.int8)
+    inside[starts] += 1
+    inside[starts + sizes - length + 1] -= 1
+    places, found = marked_places(data, np.cumsum(inside[:-1], dtype=np.int8) > 0, length)
     owner = np.searchsorted(starts, places, "right") - 1
-    found = hashes[places].view(np.int64)
 
     near = (np.diff(places) <= GRAM) & (found[1:] == found[:-1]) & (owner[1:] == owner[:-1])
     number = np.concatenate([[0], np.cumsum(~near)])

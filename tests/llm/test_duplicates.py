@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import xxhash
 from pyspark.sql import functions as F
 
@@ -122,6 +123,17 @@ def test_repeated_passages_match_brute_force(spark):
         assert cut.get(text, text) == left
 
 
+def test_repeats_far_into_a_long_text_are_cut(spark, tmp_path):
+    rng = random.Random(12)
+    passage, end = rng.randbytes(900), rng.randbytes(700)
+    long = rng.randbytes((1 << 24) + 5_000) + b"<" + passage + b">" + rng.randbytes(3_000) + b"<" + end
+    partners = [b"(" + passage + b")", b"(" + end + b")"]
+    texts = [long, *partners]
+    pq.write_table(pa.table({"key": [b"0", b"1", b"2"], "rank": [0, 1, 2], "content": texts}), tmp_path / "texts.parquet")
+    cut = {bytes(r.key): bytes(r.kept) for r in suffix_dedup.cut_repeats(spark.read.parquet(f"{tmp_path}/texts.parquet")).collect()}
+    assert cut == {b"0": long.replace(passage, b"").replace(end, b""), b"1": b"()", b"2": b"()"}
+
+
 def test_passage_report_on_odd_rows(spark, odd_docs, no_docs, tmp_path):
     odd_docs.write.parquet(f"{tmp_path}/odd/documents.parquet")
     rows = suffix_dedup.repeated_passage_report(spark, f"{tmp_path}/odd").collect()
