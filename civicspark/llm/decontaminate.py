@@ -4,13 +4,16 @@ Documents and test items are joined on shared seeds, runs of ``MIN_MATCH`` words
 could reach the threshold, the longest common word runs are marked one after another, without
 overlap, down to the seed length; running Karp-Rabin hashes find the runs of one length, and the words
 confirm them. The share of an item's words under such tiles is its coverage, so a passage is caught
-also when its sentences were reordered.
+also when its sentences were reordered. Where a tile ends at a number of the item and the text has another
+number there, it is another exercise of the same wording and doesn't match.
+
+Items of fewer than ``MIN_MATCH`` words match where all their words follow each other, so an item of one
+common word matches every text that has it. In scripts without blanks each character counts as a word.
 
 The benchmark is dealt into blocks of about ``BLOCK_WORDS`` words and one block at a time is
 broadcast, so neither its size nor that of the documents matters to a task's memory.
 
-Defined results: null and empty texts match nothing; items of fewer than ``MIN_MATCH`` words carry too
-little to be recognised and match nothing; repeated items are reported once per row.
+Defined results: null and empty texts and items match nothing; repeated items are reported once per row.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicspark.llm.words import plain_words
+from civicspark.llm.words import UNSPACED, full_words, is_figure
 from civicspark.plans.store import scratch_table
 
 MIN_MATCH = 5
@@ -41,12 +44,13 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return (sums[length:] - sums[:-length]) * down[: len(words) - length + 1]
 
 
-def tiled_words(text: np.ndarray, item: np.ndarray, longest: int, min_match: int = MIN_MATCH) -> int:
-    """How many words of ``item`` lie under greedy tiles shared with ``text``.
+def tiles(text: np.ndarray, item: np.ndarray, longest: int, min_match: int = MIN_MATCH) -> list[tuple[int, int, int]]:
+    """Greedy tiles that ``item`` shares with ``text``: place in the text, place in the item and length.
 
     Negative words match nothing. ``longest`` is an upper bound of the longest common run.
     """
     text_free, item_free = text >= 0, np.ones(len(item), bool)
+    found = []
     for length in range(min(longest, len(item), len(text)), min_match - 1, -1):
         places: dict[int, list[int]] = {}
         for at, value in enumerate(run_hashes(item, length).tolist()):
@@ -59,8 +63,14 @@ def tiled_words(text: np.ndarray, item: np.ndarray, longest: int, min_match: int
             for at in places[int(hashes[start])]:
                 if item_free[at : at + length].all() and np.array_equal(text[start : start + length], item[at : at + length]):
                     text_free[start : start + length] = item_free[at : at + length] = False
+                    found.append((start, at, length))
                     break
-    return int(len(item) - item_free.sum())
+    return found
+
+
+def tiled_words(text: np.ndarray, item: np.ndarray, longest: int, min_match: int = MIN_MATCH) -> int:
+    """How many words of ``item`` lie under greedy tiles shared with ``text``."""
+    return sum(length for *_, length in tiles(text, item, longest, min_match))
 
 
 class SeedIndex:
@@ -68,11 +78,17 @@ class SeedIndex:
 
     def __init__(self, items: list[tuple[int, str]], min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE):
         self.min_match, self.min_coverage = min_match, min_coverage
-        self.numbers: dict[bytes, int] = {}
+        self.numbers: dict[str, int] = {}
         self.ids = [item_id for item_id, _ in items]
         self.items = [
-            np.array([self.numbers.setdefault(w, len(self.numbers)) for w in plain_words(text)], np.int64) for _, text in items
+            np.array([self.numbers.setdefault(w, len(self.numbers)) for w in full_words(text)], np.int64) for _, text in items
         ]
+        self.figures = np.array([is_figure(w) for w in self.numbers], bool)
+        self.short: dict[int, dict[tuple[int, ...], list[int]]] = {}
+        for owner, item in enumerate(self.items):
+            if 0 < len(item) < min_match:
+                self.short.setdefault(len(item), {}).setdefault(tuple(item.tolist()), []).append(owner)
+        self.short_hashes = {n: np.concatenate([run_hashes(np.array(item), n) for item in same]) for n, same in self.short.items()}
         hashes = [run_hashes(item, min_match) for item in self.items]
         order = np.argsort(np.concatenate([*hashes, np.zeros(0, np.uint64)]), kind="stable")
         self.hashes = np.concatenate([*hashes, np.zeros(0, np.uint64)])[order]
@@ -81,10 +97,21 @@ class SeedIndex:
 
     def matches(self, text: str | None) -> list[dict]:
         """Items of which ``text`` covers at least ``min_coverage``."""
-        words = plain_words(text)
+        words = full_words(text)
+        numbers = np.fromiter((self.numbers.get(w, -1) for w in words), np.int64, len(words))
+        return self._short_matches(numbers) + self._long_matches(words, numbers)
+
+    def _short_matches(self, numbers: np.ndarray) -> list[dict]:
+        found = []
+        for length, same in self.short.items():
+            starts = np.flatnonzero(np.isin(run_hashes(numbers, length), self.short_hashes[length]))
+            for run in np.unique(numbers[starts[:, None] + np.arange(length)], axis=0).tolist():
+                found += [{"item_id": self.ids[owner], "coverage": 1.0} for owner in same.get(tuple(run), [])]
+        return found
+
+    def _long_matches(self, words: list[str], numbers: np.ndarray) -> list[dict]:
         if len(words) < self.min_match or not len(self.hashes):
             return []
-        numbers = np.fromiter((self.numbers.get(w, -1) for w in words), np.int64, len(words))
         unknown = np.concatenate([[0], np.cumsum(numbers < 0)])
         starts = np.flatnonzero(unknown[self.min_match :] == unknown[: -self.min_match])
         if not len(starts):
@@ -100,12 +127,12 @@ class SeedIndex:
         found = []
         for owner in np.unique(owners).tolist():
             mine = owners == owner
-            coverage = self._coverage(numbers, self.items[owner], starts[mine], places[mine])
+            coverage = self._coverage(words, numbers, self.items[owner], starts[mine], places[mine])
             if coverage >= self.min_coverage:
                 found.append({"item_id": self.ids[owner], "coverage": coverage})
         return found
 
-    def _coverage(self, text: np.ndarray, item: np.ndarray, starts: np.ndarray, places: np.ndarray) -> float:
+    def _coverage(self, words: list[str], text: np.ndarray, item: np.ndarray, starts: np.ndarray, places: np.ndarray) -> float:
         run = np.arange(self.min_match)
         if len(np.unique(places[:, None] + run)) < self.min_coverage * len(item):
             return 0.0
@@ -115,7 +142,22 @@ class SeedIndex:
         longest = int(np.diff([0, *breaks.tolist(), len(at)]).max()) + self.min_match - 1
         reached = np.unique(starts[:, None] + run)
         gaps = np.flatnonzero(np.diff(reached) != 1) + 1
-        return tiled_words(np.insert(text[reached], gaps, -1), item, longest, self.min_match) / len(item)
+        origin = np.insert(reached, gaps, -1)
+        found = tiles(np.where(origin < 0, -1, text[origin]), item, longest, self.min_match)
+        if self._other_figures(words, item, [(int(origin[start]), at, length) for start, at, length in found]):
+            return 0.0
+        return sum(length for *_, length in found) / len(item)
+
+    def _other_figures(self, words: list[str], item: np.ndarray, found: list[tuple[int, int, int]]) -> bool:
+        """Whether a number of the item, next to a tile and under none, is another one in the text."""
+        free = self.figures[item]
+        for _, at, length in found:
+            free[at : at + length] = False
+        edges = [edge for start, at, length in found for edge in ((start - 1, at - 1), (start + length, at + length))]
+        return any(
+            0 <= there < len(words) and 0 <= here < len(item) and free[here] and is_figure(words[there]) and self.numbers.get(words[there]) != item[here]
+            for there, here in edges
+        )
 
 
 def _matches_in(index: Broadcast):
@@ -134,7 +176,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", bl
     """
     spark = docs.sparkSession
     items = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text"))
-    words = items.agg(F.sum(F.regexp_count("text", F.lit(r"\S+")))).first()[0] or 0
+    words = items.agg(F.sum(F.regexp_count("text", F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")))).first()[0] or 0
     blocks = 1 + int(words) // block_words
     found = docs.withColumn("leaks", F.array().cast(HITS))
     for block in range(blocks):

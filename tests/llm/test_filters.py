@@ -28,6 +28,30 @@ def test_leaks_are_found_reordered_and_clean_texts_left(spark, odd_docs, no_docs
     assert decontaminate.drop_leaks(docs, benchmark.limit(0)).count() == 4
 
 
+def test_leaks_of_unspaced_short_and_numeric_items(spark):
+    # Made-up test items and texts.
+    chinese, thai = "小猫在花园里追着一只蓝色的蝴蝶跑", "แมวตัวเล็กวิ่งไล่ผีเสื้อ"
+    sums = "a farmer has {} hens and buys {} more so how many hens does the farmer have now"
+    items = [chinese, thai, "37 * 49 - 12", "2 + 2", "Capital of Peru?", sums.format(31, 14)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    leaks = {
+        f"他说：{chinese}。然后回家了": [0],
+        f"ก่อน{thai}หลัง": [1],
+        "Work out 37*49-12 first.": [2],
+        "Rooms 37, 49 and 12; then 37 + 49 + 12": [],
+        "so 2+2 is four": [3],
+        "the capital of Peru": [4],
+        "Peru has a capital": [],
+        "Q: " + sums.format(31, 14): [5],
+        "Q: " + sums.format(31, 15): [],
+        "Q: " + sums.format(8, 14): [],
+    }
+    docs = spark.createDataFrame([(t,) for t in leaks], "text string")
+    for block_words in (1_000, 20):
+        found = decontaminate.find_leaks(docs, benchmark, block_words=block_words).collect()
+        assert {r.text: [x.item_id for x in r.leaks] for r in found} == leaks
+
+
 def test_tiles_do_not_overlap():
     item = np.array([1, 2, 3, 4, 5, 1, 2, 3, 4, 5])
     assert decontaminate.tiled_words(np.array([1, 2, 3, 4, 5]), item, 10) == 5
