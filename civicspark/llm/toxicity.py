@@ -31,6 +31,7 @@ MAX_TRAINING_ROWS = 20_000
 MIN_DOCUMENTS = 5
 MIN_Z = 5.0
 STEM_BYTES = 4
+NEAR_COPY = 0.8
 RIDGE = 0.02
 STEPS = 1_000
 STEP_SIZE = 0.05
@@ -98,11 +99,17 @@ def fit(marked: list[np.ndarray], grades: np.ndarray) -> SeverityModel:
     return SeverityModel(full, thresholds)
 
 
+def _near_copies(a: np.ndarray, b: np.ndarray) -> bool:
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return shared > NEAR_COPY * (len(a) + len(b) - shared)
+
+
 def train(docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> SeverityModel:
     """Fit on at most ``max_training_rows`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``grade`` (0 is harmless). Near copies would repeat one opinion:
-    of texts that share their two lowest and two highest buckets only one is used.
+    of texts with one grade that share their two lowest and two highest buckets, and more than
+    ``NEAR_COPY`` of all, only one is used.
     """
     graded = labels.where(F.col("grade").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("grade").alias("grade"))
     sample = graded.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows)
@@ -113,12 +120,15 @@ def train(docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAIN
 
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "grade", buckets("text").alias("words"))
     table = rows.toArrow().sort_by([("doc_id", "ascending"), ("grade", "ascending")])
-    distinct: dict[tuple[int, ...], tuple[np.ndarray, int]] = {}
+    distinct: dict[tuple[int, ...], list[np.ndarray]] = {}
     for grade, words in zip(table.column("grade").to_pylist(), table.column("words")):
         marked = np.frombuffer(words.as_buffer(), np.int32)
         if len(marked):
-            distinct.setdefault((*marked[:2].tolist(), *marked[-2:].tolist()), (marked, grade))
-    return fit([m for m, _ in distinct.values()], np.array([g for _, g in distinct.values()], np.int64))
+            alike = distinct.setdefault((grade, *marked[:2].tolist(), *marked[-2:].tolist()), [])
+            if not any(_near_copies(marked, other) for other in alike):
+                alike.append(marked)
+    used = [(marked, key[0]) for key, alike in distinct.items() for marked in alike]
+    return fit([m for m, _ in used], np.array([g for _, g in used], np.int64))
 
 
 def severity(spark: SparkSession, model: SeverityModel, text: Column) -> Column:

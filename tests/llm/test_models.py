@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -54,6 +55,16 @@ def test_severity_orders_grades(spark, odd_docs, no_docs):
     assert toxicity.drop_toxic(no_docs, graded).count() == 0
 
 
+def test_only_near_copies_of_one_grade_are_merged(spark, monkeypatch):
+    # Made-up words; all texts share those of the lowest and highest buckets.
+    words = sorted(map("".join, product("abcdefgh", repeat=4)), key=lambda w: toxicity.word_buckets(w)[0])
+    edges, some, others = words[:2] + words[-2:], words[100:120], words[200:220]
+    texts = [(edges + some, 0), (edges + some + words[300:301], 0), (edges + others, 0), (edges + some, 1)]
+    docs = spark.createDataFrame([(i, " ".join(t), g) for i, (t, g) in enumerate(texts)], "doc_id bigint, text string, grade int")
+    monkeypatch.setattr(toxicity, "fit", lambda marked, grades: sorted(zip(map(len, marked), grades.tolist())))
+    assert toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "grade")) == [(24, 0), (24, 0), (24, 1)]
+
+
 def test_scores_add_up_and_beat_single_words(spark):
     docs = spark.createDataFrame([(i, t) for i, t, _ in invented(300, seed=4)], "doc_id bigint, text string")
     training = docs.where("doc_id < 200")
