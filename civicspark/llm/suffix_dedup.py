@@ -3,12 +3,14 @@
 A byte goes if any ``length``-byte string that covers it also starts at another place of the collection.
 Sorting every suffix isn't needed for that. In each ``length``-byte string one place is marked, the
 ``GRAM`` bytes with the smallest hash; equal strings have the same mark. Only suffixes at marks whose
-bytes occur more than once are compared: they meet by the hash of these bytes, a deep-shallow sort
-orders them, and the common prefixes of neighbours, to the right and to the left of the mark, tell how
-far a match reaches.
+surroundings occur more than once are compared. A match is longer than the two halves next to its mark
+together, so both places agree in the half after the mark or in the one before it: they meet by the hash
+of either. A deep-shallow sort orders them, and the common prefixes of neighbours, to the right and to the
+left of the mark, tell how far a match reaches.
 
 Equal texts are worked on once. Texts that are one short phrase over and over would be marked at every
-repeat; inside such a run all bytes go anyway, and only marks near its ends are kept.
+repeat; inside such a run all bytes go anyway, and only marks near its ends are kept. Repeats at varying
+distances are no such run.
 
 Defined results: a null text is empty; texts shorter than ``length`` bytes lose nothing; repeated rows
 are equal texts and lose all their bytes.
@@ -21,6 +23,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,18 +80,22 @@ def marked_places(data: np.ndarray, wanted: np.ndarray, length: int) -> tuple[np
 def marks(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Marks of texts of at least ``length`` bytes, and the runs of a short repeated phrase.
 
-    Returns text number, place, hash and end; the end is 0 for a mark, and for a run where it ends.
+    Returns text number, place, hash and end; the end is 0 for a mark, and for a run where it ends. A mark
+    is listed with the hash of the half after it and with that of the half before it, where these exist.
     """
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     starts = np.cumsum(sizes) - sizes
-    data = np.frombuffer(b"".join(texts), np.uint8)
+    joined = b"".join(texts)
+    data = np.frombuffer(joined, np.uint8)
     inside = np.zeros(len(data) - length + 2, np.int8)
     inside[starts] += 1
     inside[starts + sizes - length + 1] -= 1
     places, found = marked_places(data, np.cumsum(inside[:-1], dtype=np.int8) > 0, length)
     owner = np.searchsorted(starts, places, "right") - 1
 
-    near = (np.diff(places) <= GRAM) & (found[1:] == found[:-1]) & (owner[1:] == owner[:-1])
+    apart = np.diff(places)
+    near = (apart <= GRAM) & (found[1:] == found[:-1]) & (owner[1:] == owner[:-1])
+    near[1:] &= ~near[:-1] | (apart[1:] == apart[:-1])
     number = np.concatenate([[0], np.cumsum(~near)])
     opens = np.flatnonzero(np.concatenate([[True], ~near]))
     closes = np.append(opens[1:], len(places)) - 1
@@ -97,11 +104,18 @@ def marks(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.ndar
     runs = (closes > opens) & (places[closes] + GRAM - places[opens] >= length + GRAM)
     local = places - starts[owner]
     opened = opens[runs]
+    after = (length + GRAM) // 2
+    before = length - after + 1
+    ahead = np.flatnonzero(kept & (local + after <= sizes[owner]))
+    behind = np.flatnonzero(kept & (local >= before))
+    halves = [xxhash.xxh64_intdigest(joined[p : p + after]) for p in places[ahead].tolist()]
+    halves += [xxhash.xxh64_intdigest(joined[p - before : p + GRAM], 1) for p in places[behind].tolist()]
+    listed = np.concatenate([ahead, behind])
     return (
-        np.concatenate([owner[kept], owner[opened]]),
-        np.concatenate([local[kept], local[opened]]),
-        np.concatenate([found[kept], found[opened]]),
-        np.concatenate([np.zeros(kept.sum(), np.int64), (local[closes] + GRAM)[runs]]),
+        np.concatenate([owner[listed], owner[opened]]),
+        np.concatenate([local[listed], local[opened]]),
+        np.concatenate([np.array(halves, np.uint64).view(np.int64), found[opened]]),
+        np.concatenate([np.zeros(len(listed), np.int64), (local[closes] + GRAM)[runs]]),
     )
 
 
@@ -247,7 +261,7 @@ def cut_repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def repeated_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every document, how many bytes are repeated elsewhere, and the digest of the rest."""
+    """For every document, how many bytes are repeated elsewhere, the digest of the rest, and whether any went."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     content = F.coalesce("text", F.lit("")).cast("binary")
     digest = F.unhex(F.sha2(content, 256))
@@ -257,10 +271,11 @@ def repeated_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = cut.select(F.col("key").alias("digest"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept"))
     copies = ids.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
     whole = F.col("copies").isNotNull() & (F.col("n_bytes") >= LENGTH)
-    return ids.join(copies.join(cut, "digest", "full"), "digest", "left").select(
+    report = ids.join(copies.join(cut, "digest", "full"), "digest", "left").select(
         "doc_id",
         "n_bytes",
         F.when(whole, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
         F.when(whole, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
         F.when(whole, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("kept", F.lower(F.hex("digest")))).alias("kept_sha256"),
     )
+    return report.withColumn("has_repeats", F.col("n_removed") > 0)

@@ -145,3 +145,24 @@ def test_passage_report_on_odd_rows(spark, odd_docs, no_docs, tmp_path):
     assert suffix_dedup.repeated_passage_report(spark, f"{tmp_path}/none").count() == 0
     report = exact_dedup.exact_duplicate_report(spark, f"{tmp_path}/odd")
     assert report.where(F.col("group_size") == 3).count() == 3
+
+
+def overlapping_phrases(rng: random.Random, repeats: int) -> bytes:
+    """One phrase again and again, each time starting 40 or 50 bytes after the last: it agrees with itself at both."""
+    edge = (rng.randbytes(10) * 3)[:24]
+    phrase = edge + rng.randbytes(16) + edge
+    text = bytearray(phrase)
+    for _ in range(repeats):
+        text[len(text) - 64 + rng.choice((40, 50)) :] = phrase
+    return bytes(text)
+
+
+def test_overlapping_phrases_at_varying_distances_stay(spark):
+    rng = random.Random(13)
+    texts = [overlapping_phrases(rng, 40) for _ in range(40)]
+    shared = rng.randbytes(450)
+    texts += [overlapping_phrases(rng, 10) + shared, shared + overlapping_phrases(rng, 10)]
+    rows = spark.createDataFrame([(t, i, t) for i, t in enumerate(map(bytearray, texts))], "key binary, rank bigint, content binary")
+    cut = {bytes(r.key): bytes(r.kept) for r in suffix_dedup.cut_repeats(rows).collect()}
+    assert [cut.get(t, t) for t in texts] == repeated_bytes(texts, 400)
+    assert len(cut) < len(texts)
