@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from civicspark.operators import graph, intervals, rollcalls
 from civicspark.plans import bill_tables, ingest
 from civicspark.plans.similarity import similar_pairs, title_words
-from conftest import rows_of
+from frames import rows_of
 
 
 def ts(day: int) -> dt.datetime:

@@ -6,7 +6,7 @@ import datetime as dt
 
 from civicspark.functions.xmljson import xml_to_json
 from civicspark.operators import bills
-from conftest import rows_of
+from frames import rows_of
 
 # Invented bill versions for the tests.
 VERSION_1 = """<bill><form>

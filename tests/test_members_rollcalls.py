@@ -11,7 +11,7 @@ from civicspark.operators import members, rollcalls
 from civicspark.plans.members import directory_rows_of
 from civicspark.sources.archives import list_entries, load_xml_members
 from civicspark.sources.html_rows import directory_rows
-from conftest import rows_of
+from frames import rows_of
 
 # Invented directory page for the tests.
 PAGE = """<html><body><nav><table><tr><td>Home</td><td>X000001</td></tr></table></nav>

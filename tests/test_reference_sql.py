@@ -6,7 +6,7 @@ import pytest
 
 from civicspark.plans import bill_tables, ingest, quality, rollcalls, rosters
 from civicspark.plans.sql import load_sql
-from conftest import duckdb_rows, rows_of
+from frames import duckdb_rows, rows_of
 
 CASES = [
     (quality.derive_congress_keys, "congress_keys", ["congress"]),

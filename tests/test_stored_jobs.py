@@ -10,7 +10,7 @@ import pytest
 from civicspark.functions.xmljson import xml_to_json
 from civicspark.operators import ids, quality
 from civicspark.plans import bill_tables, members, network, rebuild, rollcalls
-from conftest import rows_of
+from frames import rows_of
 
 DAY = dt.datetime(2021, 1, 1)
 
