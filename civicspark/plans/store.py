@@ -37,7 +37,7 @@ def write_and_read(
     return read_stored(df.sparkSession, path, columns)
 
 
-def scratch_table(df: DataFrame, label: str) -> DataFrame:
+def scratch_table(df: DataFrame, label: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` once to a new folder in the shared checkpoint storage and read it back.
 
     Cuts the lineage like ``checkpoint()`` but computes ``df`` once, compresses it, and lets later
@@ -45,7 +45,7 @@ def scratch_table(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    write_table(df, path, partition_by, mode="errorifexists")
     fs, hpath, _ = _fs(spark, path)
     fs.deleteOnExit(hpath)
     return spark.read.schema(df.schema).parquet(path)
