@@ -7,31 +7,40 @@ confirm them. The share of an item's words under such tiles is its coverage, so
 also when its sentences were reordered. Where a tile ends at a number of the item and the text has another
 number there, it is another exercise of the same wording and doesn't match.
 
-Items of fewer than ``MIN_MATCH`` words match where all their words follow each other, so an item of one
-common word matches every text that has it. In scripts without blanks each character counts as a word.
+Items of fewer than ``MIN_MATCH`` words match where all their words follow each other. Such a match is
+weak evidence: every text says "yes" somewhere. It is always reported, but decides about a document only
+if the item has several words and is rare, which a count over all documents tells. In scripts without
+blanks each character counts as a word.
 
 The benchmark is dealt into blocks of about ``BLOCK_WORDS`` words and one block at a time is
 broadcast, so neither its size nor that of the documents matters to a task's memory.
 
 Defined results: null and empty texts and items match nothing; repeated items are reported once per row.
+If the documents have a column ``leaks`` already, it stays and the new one is called ``leaks_2``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicspark.llm.columns import free_name, free_names
 from civicspark.llm.words import UNSPACED, full_words, is_figure
 from civicspark.plans.store import scratch_table
 
 MIN_MATCH = 5
 MIN_COVERAGE = 0.8
 BLOCK_WORDS = 1_000_000
+# A short item decides only if at most this share of the documents, or a single one, has it.
+RARE_SHARE = 1e-4
 BASE = 0x9E3779B97F4A7C15
-HITS = "array<struct<item_id:bigint,coverage:double>>"
+HITS = "array<struct<item_id:bigint,coverage:double,decisive:boolean>>"
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -88,6 +97,7 @@ class SeedIndex:
         for owner, item in enumerate(self.items):
             if 0 < len(item) < min_match:
                 self.short.setdefault(len(item), {}).setdefault(tuple(item.tolist()), []).append(owner)
+        self.common: set[int] = set()
         self.short_hashes = {n: np.concatenate([run_hashes(np.array(item), n) for item in same]) for n, same in self.short.items()}
         hashes = [run_hashes(item, min_match) for item in self.items]
         order = np.argsort(np.concatenate([*hashes, np.zeros(0, np.uint64)]), kind="stable")
@@ -99,14 +109,25 @@ class SeedIndex:
         """Items of which ``text`` covers at least ``min_coverage``."""
         words = full_words(text)
         numbers = np.fromiter((self.numbers.get(w, -1) for w in words), np.int64, len(words))
-        return self._short_matches(numbers) + self._long_matches(words, numbers)
+        short = [
+            {"item_id": self.ids[owner], "coverage": 1.0, "decisive": len(self.items[owner]) > 1 and owner not in self.common}
+            for owner in self.short_owners(numbers)
+        ]
+        return short + self._long_matches(words, numbers)
 
-    def _short_matches(self, numbers: np.ndarray) -> list[dict]:
-        found = []
+    def count_short(self, texts: list[str | None], counts: np.ndarray) -> None:
+        """Add to ``counts`` in how many of ``texts`` each short item occurs."""
+        for text in texts:
+            words = [self.numbers.get(w, -1) for w in full_words(text)]
+            counts[self.short_owners(np.array(words, np.int64))] += 1
+
+    def short_owners(self, numbers: np.ndarray) -> list[int]:
+        """Places in ``items`` of the short items that a text has."""
+        found: list[int] = []
         for length, same in self.short.items():
             starts = np.flatnonzero(np.isin(run_hashes(numbers, length), self.short_hashes[length]))
             for run in np.unique(numbers[starts[:, None] + np.arange(length)], axis=0).tolist():
-                found += [{"item_id": self.ids[owner], "coverage": 1.0} for owner in same.get(tuple(run), [])]
+                found += same.get(tuple(run), [])
         return found
 
     def _long_matches(self, words: list[str], numbers: np.ndarray) -> list[dict]:
@@ -129,7 +150,7 @@ class SeedIndex:
             mine = owners == owner
             coverage = self._coverage(words, numbers, self.items[owner], starts[mine], places[mine])
             if coverage >= self.min_coverage:
-                found.append({"item_id": self.ids[owner], "coverage": coverage})
+                found.append({"item_id": self.ids[owner], "coverage": coverage, "decisive": True})
         return found
 
     def _coverage(self, words: list[str], text: np.ndarray, item: np.ndarray, starts: np.ndarray, places: np.ndarray) -> float:
@@ -163,39 +184,74 @@ class SeedIndex:
 def _matches_in(index: Broadcast):
     @F.arrow_udf(HITS)
     def matches(texts: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64())]))
+        kind = pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64()), ("decisive", pa.bool_())]))
         return pa.array([index.value.matches(t) for t in texts.to_pylist()], kind)
 
     return matches
 
 
+def common_short_items(texts: DataFrame, index: SeedIndex, rare_share: float = RARE_SHARE) -> set[int]:
+    """Places of the short items in ``index`` that more texts have than leaks would explain.
+
+    The counts, one per short item and task, are summed before they reach the driver.
+    """
+    if not index.short:
+        return set()
+    shared = texts.sparkSession.sparkContext.broadcast(index)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, rows = np.zeros(len(shared.value.items), np.int64), 0
+        for batch in batches:
+            shared.value.count_short(batch.column(0).to_pylist(), counts)
+            rows += batch.num_rows
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"owner": pa.array([-1, *seen.tolist()], pa.int64()), "n": pa.array([rows, *counts[seen].tolist()], pa.int64())})
+
+    totals = {r.owner: r.n for r in texts.mapInArrow(count, "owner bigint, n bigint").groupBy("owner").agg(F.sum("n").alias("n")).collect()}
+    limit = max(1.0, rare_share * totals.pop(-1, 0))
+    return {owner for owner, n in totals.items() if n > limit}
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", block_words: int = BLOCK_WORDS) -> DataFrame:
-    """``docs`` with ``leaks``: the test items (``item_id``, ``coverage``) that each text contains.
+    """``docs`` with ``leaks``: the test items that each text contains.
 
+    Each has ``item_id``, ``coverage`` and ``decisive``, which says whether the match alone shows a leak.
     ``benchmark`` has ``item_id`` and ``text``.
     """
     spark = docs.sparkSession
     items = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text"))
     words = items.agg(F.sum(F.regexp_count("text", F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")))).first()[0] or 0
     blocks = 1 + int(words) // block_words
-    found = docs.withColumn("leaks", F.array().cast(HITS))
+    leaks, digest = free_names(docs.columns, "leaks", "leak_digest")
+    parts = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        index = spark.sparkContext.broadcast(SeedIndex([(r.item_id, r.text) for r in sorted(rows, key=repr)]))
+        index = SeedIndex([(r.item_id, r.text) for r in sorted(rows, key=repr)])
+        index.common = common_short_items(docs.select(text_col), index)
+        matches = _matches_in(spark.sparkContext.broadcast(index))
+        if blocks == 1:
+            return docs.withColumn(leaks, matches(F.col(text_col)))
+        hits = docs.select(F.sha2(text_col, 256).alias(digest), matches(F.col(text_col)).alias("found"))
+        parts.append(scratch_table(hits.where(F.size("found") > 0), "leaks"))
+    # Matches depend on the text alone, so only digests and matches are carried between blocks.
+    by_text = reduce(DataFrame.unionByName, parts).select(digest, F.explode("found").alias("hit")).groupBy(digest).agg(F.collect_set("hit").alias(leaks))
+    found = docs.withColumn(digest, F.sha2(text_col, 256)).join(by_text, digest, "left")
+    return found.select(*[docs[c] for c in docs.columns], F.coalesce(leaks, F.array().cast(HITS)).alias(leaks))
 
-        if block:
-            found = scratch_table(found, "leaks")
-        found = found.withColumn("leaks", F.concat("leaks", _matches_in(index)(F.col(text_col))))
-    return found
+
+def is_contaminated(leaks: Column) -> Column:
+    """Whether a column of matches holds one that shows a leak."""
+    return F.exists(leaks, lambda hit: hit["decisive"])
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no test item, in the input's columns."""
-    return find_leaks(docs, benchmark).where(F.size("leaks") == 0).select(*docs.columns)
+    """The documents into which no test item leaked, in the input's columns."""
+    leaks = free_name(docs.columns, "leaks")
+    return find_leaks(docs, benchmark).where(~is_contaminated(F.col(leaks))).select(*docs.columns)
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the benchmark items it contains and whether it counts as contaminated."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     found = find_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
+    return found.select("doc_id", is_contaminated(F.col("leaks")).alias("contaminated"), "leaks")

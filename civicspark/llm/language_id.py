@@ -5,7 +5,9 @@ log probabilities (``BUCKETS`` rows, one column per language) is broadcast, and
 numpy batches: every n-gram picks its row and the rows of a text are added up.
 
 Defined results: a null text or one without any letter is ``und`` with score 0; equal scores go to
-the language first in alphabetical order; without any labelled text every document is ``und``.
+the language first in alphabetical order; without any labelled text every document is ``und``. Of more than
+``MAX_LANGUAGES`` labels, the most frequent are learned. Columns called ``lang_pred`` or ``score`` stay as
+they are, and the new ones get the next free name (``score_2``).
 """
 
 from __future__ import annotations
@@ -18,12 +20,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicspark.llm.columns import free_names
+
 BUCKETS = 1 << 16
 ORDERS = (1, 2, 3)
 SMOOTHING = 0.5
 UNKNOWN = "und"
 CHUNK_CHARS = 1 << 18
-LETTER = re.compile(r"[^\W\d_]")
+# Each language costs half a megabyte in the table that every task gets.
+MAX_LANGUAGES = 256
+MAYBE_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; fractions and raised digits are none."""
+    return any(found[0].isalpha() for found in MAYBE_LETTER.finditer(text))
 
 
 def gram_buckets(codes: np.ndarray) -> Iterator[np.ndarray]:
@@ -87,10 +98,13 @@ def _vectors(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"lang": [lang], "counts": [counts.tobytes()]})
 
 
-def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
+def train(labelled: DataFrame, max_languages: int = MAX_LANGUAGES) -> tuple[list[str], np.ndarray]:
     """Languages and their log probabilities, shape (BUCKETS, languages), from columns ``lang`` and ``text``."""
     schema = "lang string, counts binary"
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
+    common = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages + 1).collect()
+    if len(common) > max_languages:
+        known = known.where(F.col("lang").isin([row.lang for row in common[:max_languages]]))
     rows = known.mapInArrow(_count, schema).repartition("lang").mapInArrow(_add_up, schema).collect()
     rows.sort(key=lambda row: row.lang)
     counts = np.array([np.frombuffer(row.counts, np.int64) for row in rows], np.float64).reshape(-1, BUCKETS) + SMOOTHING
@@ -113,7 +127,7 @@ def identify(docs: DataFrame, languages: list[str], weights: np.ndarray, text_co
             done += len(starts)
         best = sums.argmax(axis=1)
         share = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
-        known = [bool(names) and LETTER.search(value) is not None for value in values]
+        known = [bool(names) and has_letter(value) for value in values]
         return pa.StructArray.from_arrays(
             [
                 pa.array([names[b] if k else UNKNOWN for b, k in zip(best, known)], pa.string()),
@@ -122,8 +136,9 @@ def identify(docs: DataFrame, languages: list[str], weights: np.ndarray, text_co
             ["lang", "score"],
         )
 
-    found = docs.withColumn("found", predict(F.col(text_col)))
-    return found.select(*docs.columns, F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+    found, lang_pred, score = free_names(docs.columns, "found", "lang_pred", "score")
+    judged = docs.withColumn(found, predict(F.col(text_col)))
+    return judged.select(*docs.columns, F.col(found)["lang"].alias(lang_pred), F.col(found)["score"].alias(score))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ equi-join on a short prefix of their SHA-256, the full digests confirm the match
 rule decides.
 
 Defined results: a null URL or one without ``://`` has an empty host and path; where no rule fits,
-the verdict is ``default``; of equally long rules the longer host wins, then ``block``.
+the verdict is ``default``; of equally long rules the longer host wins, then ``block``. Columns of the pages
+called ``host``, ``path``, ``rule`` or ``verdict`` stay, and the new ones get the next free name (``host_2``).
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicspark.llm.columns import free_names
+
 HASH_PREFIX_DIGITS = 8
 ASCII_UPPER, ASCII_LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -33,7 +36,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     all subdomains if the URL's path starts with the rule's path.
     """
     lengths = F.array(*[F.lit(r[0]) for r in rules.select(F.char_length("path")).distinct().orderBy(F.char_length("path")).collect()])
-    located = pages.withColumns({"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))})
+    located = pages.select(F.struct(*[pages[c] for c in pages.columns]).alias("page"), url_host(pages[url_col]).alias("host"), url_path(pages[url_col]).alias("path"))
 
     labels = F.split("host", r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
@@ -59,6 +62,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
         .agg(F.max(rank).alias("best"))
         .select("host", "path", F.col("best.rule").alias("rule"), F.col("best.ruled").alias("verdict"))
     )
+    results = [F.col("host"), F.col("path"), F.col("rule"), F.coalesce("verdict", F.lit(default))]
+    names = free_names(pages.columns, "host", "path", "rule", "verdict")
     return located.join(decided, ["host", "path"], "left").select(
-        *pages.columns, "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")
+        *[F.col("page")[c].alias(c) for c in pages.columns], *[result.alias(name) for result, name in zip(results, names)]
     )

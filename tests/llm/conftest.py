@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 DOCS = "doc_id bigint, text string, lang string, source string, kept string, score string"
+# Columns named like results of operators, each holding its own name.
+CLASHING = ["leaks", "found", "cell", "draws", "rate", "described", "host", "path", "rule", "verdict", "held", "chance"]
 
 
 @pytest.fixture(scope="session")
@@ -23,9 +26,9 @@ def odd_docs(spark):
         (7, " \t\n ", "de", "a", None, None),
         (8, "12345 !!!", None, "a", None, None),
     ]
-    return spark.createDataFrame(rows, DOCS)
+    return spark.createDataFrame(rows, DOCS).withColumns({name: F.lit(name) for name in CLASHING})
 
 
 @pytest.fixture(scope="session")
-def no_docs(spark):
-    return spark.createDataFrame([], DOCS)
+def no_docs(odd_docs):
+    return odd_docs.limit(0)

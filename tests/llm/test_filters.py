@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from civicspark.llm import chat_windows, decontaminate, mixing, url_rules
+from civicspark.llm import chat_windows, decontaminate, language_id, mixing, url_rules
 
 ITEM = "seven green bottles were standing on the garden wall while two small birds sang about the rain"
 
@@ -52,6 +52,35 @@ def test_leaks_of_unspaced_short_and_numeric_items(spark):
         assert {r.text: [x.item_id for x in r.leaks] for r in found} == leaks
 
 
+def test_short_items_are_reported_but_common_ones_drop_nothing(spark):
+    # Made-up documents and test items.
+    texts = ["Yes, it rains.", "yes and no", "Say yes: a red kite", "a blue kite, yes", "a blue kite flies. Yes", "yes! the lost city of Zimm"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, "blue kite"), (3, "city of Zimm"), (4, "Zimm")], "item_id bigint, text string")
+    for block_words in (1_000, 2):
+        found = decontaminate.find_leaks(docs, benchmark, block_words=block_words).collect()
+        assert {r.doc_id: sorted(x.item_id for x in r.leaks) for r in found} == {0: [1], 1: [1], 2: [1], 3: [1, 2], 4: [1, 2], 5: [1, 3, 4]}
+        assert {(r.doc_id, x.item_id) for r in found for x in r.leaks if x.decisive} == {(5, 3)}
+    assert sorted(r.doc_id for r in decontaminate.drop_leaks(docs, benchmark).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_columns_named_like_results_stay(spark, odd_docs):
+    benchmark = spark.createDataFrame([(1, ITEM)], "item_id bigint, text string")
+    rules = spark.createDataFrame([("com", "/", "allow")], "host string, path string, verdict string")
+    names, weights = language_id.train(odd_docs)
+    for result, added in [
+        (decontaminate.find_leaks(odd_docs, benchmark), ["leaks_2"]),
+        (decontaminate.find_leaks(odd_docs, benchmark, block_words=5), ["leaks_2"]),
+        (decontaminate.drop_leaks(odd_docs, benchmark), []),
+        (language_id.identify(odd_docs, names, weights), ["lang_pred", "score_2"]),
+        (mixing.draw(odd_docs), ["cell_2", "rate_2", "draws_2"]),
+        (url_rules.judge_urls(odd_docs, rules, url_col="text"), ["host_2", "path_2", "rule_2", "verdict_2"]),
+    ]:
+        assert result.columns == [*odd_docs.columns, *added]
+        rows = result.select(*odd_docs.columns).collect()
+        assert sorted(map(str, rows)) == sorted(map(str, odd_docs.collect()))
+
+
 def test_tiles_do_not_overlap():
     item = np.array([1, 2, 3, 4, 5, 1, 2, 3, 4, 5])
     assert decontaminate.tiled_words(np.array([1, 2, 3, 4, 5]), item, 10) == 5
@@ -93,7 +122,7 @@ def test_raking_meets_all_targets(spark):
 def test_draws_keep_every_row_of_odd_tables(odd_docs, no_docs):
     drawn = mixing.draw(odd_docs).collect()
     assert len(drawn) == odd_docs.count()
-    assert all(abs(r.draws - r.rate) < 1 for r in drawn)
+    assert all(abs(r.draws_2 - r.rate_2) < 1 for r in drawn)
     assert mixing.draw(no_docs).count() == 0
 
 

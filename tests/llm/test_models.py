@@ -33,6 +33,9 @@ def test_language_of_held_out_texts(spark, odd_docs, no_docs):
     assert all(r.lang_pred == r.lang and 0.5 < r.score <= 1 for r in found)
     odd = {r.doc_id: (r.lang_pred, r.score) for r in language_id.identify(odd_docs.drop("score"), names, weights).collect()}
     assert all(odd[i] == ("und", 0.0) for i in (3, 4, 7, 8)) and odd[5][0] in SYLLABLES
+    signs = spark.createDataFrame([("½ ² 12",), ("½ a",)], "text string")
+    assert [r.lang_pred == "und" for r in language_id.identify(signs, names, weights).collect()] == [True, False]
+    assert language_id.train(docs, max_languages=1)[0] == [max(SYLLABLES, key=lambda x: docs.where(F.col("lang") == x).count())]
     names, weights = language_id.train(no_docs)
     assert {r.lang_pred for r in language_id.identify(docs, names, weights).collect()} == {"und"}
 
