@@ -34,8 +34,10 @@ def remove_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents drawn for the target mix; ``draws`` says how often each is to be used."""
-    return draw(docs).where(F.col("draws") > 0).select(*docs.columns, "draws")
+    """Documents drawn for the target mix; the last column, ``draws``, says how often each is to be used."""
+    drawn = draw(docs)
+    draws = drawn.columns[-1]
+    return drawn.where(F.col(draws) > 0).select(*docs.columns, draws)
 
 
 STAGES = [
