@@ -222,9 +222,9 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         long.select("key", "content").mapInArrow(_mark_texts(length), "key binary, place int, gram bigint, end int"), "marks"
     )
     spot = F.xxhash64("key", "place")
-    repeated = (
-        found.where(F.col("end") == 0).groupBy("gram").agg(F.min(spot).alias("a"), F.max(spot).alias("b")).where("a <> b").select("gram")
-    )
+    repeated = found.where(F.col("end") == 0).groupBy("gram").agg(F.min(spot).alias("a"), F.max(spot).alias("b")).where("a <> b")
+    # Stored, so that the join below shuffles both sides itself and can split the marks of a very common passage.
+    repeated = scratch_table(repeated.select("gram"), "repeated-marks")
     runs = found.where(F.col("end") > 0)
     by_text = (
         found.where(F.col("end") == 0).join(repeated, "gram").unionByName(runs)
