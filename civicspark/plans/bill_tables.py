@@ -8,15 +8,15 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark.functions.docwalk import find_keys_col, path_profile_col
 from civicspark.operators import bills
+from civicspark.plans.raw_table import raw_rows
 from civicspark.plans.store import scratch_table, write_and_read
+from civicspark.plans.table_log import Stored, TableLog
 from civicspark.session import store_path
-from civicspark.sources.tables import read_table
 
 DEEP_KEYS = ["congress", "legis-num", "legis-type", "action", "attestation-group"]
 
@@ -25,18 +25,15 @@ class BillViews:
     """The bill tables derived from one search of the raw table, computed lazily.
 
     The searched facts are written once to scratch storage, so a job that needs several bill tables
-    parses each document only once and leaves nothing in Spark's cache. ``keep_payload`` keeps
-    ``raw_data`` for the history's ``data`` column and stores nothing.
+    parses each document only once and leaves nothing in Spark's cache.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, keep_payload: bool = False):
+    def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
-        raw = read_table(spark, tables_dir, "bill_raw").select("raw_id", "raw_data")
-        facts = bills.with_bill_facts(raw)
-        if not keep_payload:
-            facts = scratch_table(facts.withColumn("raw_data", F.lit(None).cast("string")), "bill-facts")
-        self.facts = facts
+        raw = raw_rows(spark, tables_dir).select("raw_id", "raw_data")
+        facts = bills.with_bill_facts(raw).withColumn("raw_data", F.lit(None).cast("string"))
+        self.facts = scratch_table(facts, "bill-facts")
 
     @cached_property
     def versions(self) -> DataFrame:
@@ -71,14 +68,44 @@ class BillViews:
         return bills.committees(self.mentions)
 
 
+def bill_log(spark: SparkSession, tables_dir: str) -> TableLog:
+    """The store of the four bill tables, their rejects and what merges need to know."""
+    return TableLog(spark, store_path(spark, tables_dir, "bills"))
+
+
+def publish_table(spark: SparkSession, tables_dir: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace one bill table and return its stored rows.
+
+    Later merges can't tell which raw rows it was built from, so they have to start with a full rebuild.
+    """
+    log = bill_log(spark, tables_dir)
+    stored = log.write(df, name, partition_by)
+    log.publish(replaced={name: stored}, dropped=("processed",))
+    return log.open(stored)
+
+
+def store_versions(log: TableLog, raw: DataFrame) -> tuple[DataFrame, dict[str, Stored]]:
+    """Search and classify raw rows, and write each document once, together with what was found in it.
+
+    Returns the facts of all rows, and the history, rejects and ids of processed rows as parts of what was written.
+    """
+    versions = bills.classify_versions(bills.with_bill_facts(raw.select("raw_id", "raw_data")), keep_facts=True)
+    versions = versions.withColumnRenamed("raw_data", "data").withColumn("accepted", F.col("reason").isNull())
+    written = log.write(versions, "versions", ["accepted"])
+    tables = {
+        "document_history": written.part(["raw_id", "doc_id", "doc_type", "data", "action_date"], "accepted"),
+        "rejects": written.part(["raw_id", "reason"], "not accepted"),
+        "processed": written.part(["raw_id"]),
+    }
+    return log.open(written).drop("data"), tables
+
+
 def build_document_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The document_history table: one row per accepted bill version; rejects stored beside it."""
-    views = BillViews(spark, tables_dir, keep_payload=True)
-    versions = views.versions.persist(StorageLevel.MEMORY_AND_DISK)
-    write_and_read(bills.bill_rejects(versions), store_path(spark, tables_dir, "bill_rejects"))
-    out = write_and_read(bills.document_history(versions), store_path(spark, tables_dir, "document_history"))
-    versions.unpersist()
-    return out
+    log = bill_log(spark, tables_dir)
+    _, tables = store_versions(log, raw_rows(spark, tables_dir))
+    log.publish(replaced={name: tables[name] for name in ("document_history", "rejects")}, dropped=("processed",))
+    return log.open(tables["document_history"])
 
 
 def bill_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,15 +116,13 @@ def bill_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The document table: one row per bill with its earliest action date."""
     views = BillViews(spark, tables_dir)
-    return write_and_read(views.documents, store_path(spark, tables_dir, "document"))
+    return publish_table(spark, tables_dir, "document", views.documents)
 
 
 def build_endorsements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The endorsement table, stored partitioned by id_type."""
     views = BillViews(spark, tables_dir)
-    return write_and_read(
-        views.endorsements, store_path(spark, tables_dir, "endorsement"), partition_by=["id_type"]
-    )
+    return publish_table(spark, tables_dir, "endorsement", views.endorsements, ["id_type"])
 
 
 def committee_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +133,7 @@ def committee_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_committees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The committee table: the most mentioned name of each committee id."""
     views = BillViews(spark, tables_dir)
-    return write_and_read(views.committees, store_path(spark, tables_dir, "committee"))
+    return publish_table(spark, tables_dir, "committee", views.committees)
 
 
 def committee_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +161,7 @@ def endorser_id_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deep_key_values(spark: SparkSession, tables_dir: str, keys: list[str] | None = None) -> DataFrame:
     """Every value stored under the given keys at any depth of every raw document."""
-    raw = read_table(spark, tables_dir, "bill_raw").select("raw_id", "raw_data")
+    raw = raw_rows(spark, tables_dir).select("raw_id", "raw_data")
     found = raw.select("raw_id", F.explode(find_keys_col("raw_data", keys or DEEP_KEYS)).alias("m"))
     return found.select(
         "raw_id", F.col("m.key").alias("key"), F.col("m.depth").alias("depth"), F.col("m.value").alias("value")
@@ -149,7 +174,7 @@ def json_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each document is profiled on its own first (one row per path and document), so the shuffle
     carries per-document counts, and the per-path sums are partially aggregated.
     """
-    raw = read_table(spark, tables_dir, "bill_raw").select("raw_data")
+    raw = raw_rows(spark, tables_dir).select("raw_data")
     per_doc = raw.select(F.explode(path_profile_col("raw_data")).alias("p")).select("p.*")
     return per_doc.groupBy("path").agg(
         F.count(F.lit(1)).alias("docs"),
@@ -167,7 +192,7 @@ def duplicate_raw_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     Groups on the file name and the SHA-256 of raw_data, so the shuffle carries a fixed-size key
     instead of whole documents.
     """
-    raw = read_table(spark, tables_dir, "bill_raw")
+    raw = raw_rows(spark, tables_dir)
     keyed = raw.select(
         "raw_id",
         "raw_file",
@@ -191,7 +216,7 @@ def dedupe_raw_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     The group key is (raw_file, SHA-256 of raw_data); only ids travel through the
     shuffle, and the kept rows are then selected from the raw table by a semi-join on raw_id.
     """
-    raw = read_table(spark, tables_dir, "bill_raw")
+    raw = raw_rows(spark, tables_dir)
     keep = (
         raw.select(
             "raw_id",

@@ -6,15 +6,12 @@ accepted rows get ids that continue above the existing maximum, in a stable orde
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark.functions.xmljson import xml_to_json_col
-from civicspark.operators.ids import assign_ids
-from civicspark.plans.store import path_exists, read_stored, scratch_table, write_table
-from civicspark.session import store_path
+from civicspark.plans.raw_table import RawTable, open_raw
+from civicspark.plans.store import scratch_table
 from civicspark.sources.archives import archive_entries_col, archive_xml_members_col
 from civicspark.sources.tables import read_table
 
@@ -25,11 +22,6 @@ MANIFEST_SCHEMA = "files array<struct<mimeType: string, link: string>>"
 ZIP_MIME_TYPE = "application/zip"
 
 
-def load_time() -> F.Column:
-    """The load time of this run, fixed once so every row of a load carries the same value."""
-    return F.lit(datetime.now()).cast("timestamp_ntz")
-
-
 def bill_file_candidates(files: DataFrame, pattern: str = LANDING_FILE) -> DataFrame:
     """Files lying directly in a landing folder with a case-sensitive ``.xml`` name."""
     return files.where(F.col("path").rlike(pattern))
@@ -42,38 +34,20 @@ def converted_files(files: DataFrame, pattern: str = LANDING_FILE) -> DataFrame:
     ).select("path", "modified_at", F.col("c.json").alias("json"), F.col("c.error").alias("error"))
 
 
-def load_rows(spark: SparkSession, tables_dir: str, table: str, rows: DataFrame, order: list[str]) -> DataFrame:
-    """Append converted files to a stored raw table and return the stored rows of all of them.
-
-    ``rows`` has ``raw_file``, ``raw_data`` and the columns of ``order``. A file already stored with the
-    same content keeps its row; new files and new contents get ids above every id of the raw table
-    and of this one, in ``order``.
-    """
-    target = store_path(spark, tables_dir, table)
-    same = ["raw_file", "digest"]
-    rows = rows.withColumn("digest", F.sha2("raw_data", 256))
-    new, largest = rows, read_table(spark, tables_dir, "bill_raw").select("raw_id")
-    if path_exists(spark, target):
-        stored = read_stored(spark, target)
-        new = rows.join(stored.select("raw_file", F.sha2("raw_data", 256).alias("digest")), same, "left_anti")
-        largest = largest.unionByName(stored.select("raw_id"))
-    numbered = assign_ids(new, order, int(largest.agg(F.max("raw_id")).first()[0] or 0), "raw_id")
-    columns = ["raw_id", "raw_data", "raw_file", "raw_date"]
-    write_table(numbered.withColumn("raw_date", load_time()).select(*columns), target, mode="append")
-    kept = read_stored(spark, target).withColumn("digest", F.sha2("raw_data", 256))
-    return kept.join(rows.select(*same), same, "left_semi").select(*columns)
+def load_files(raw: RawTable, files: DataFrame, order: tuple[str, ...] = ("raw_file",)) -> DataFrame:
+    """Append bill files (``path``, ``modified_at``, ``content``) to the raw table and return the accepted rows."""
+    converted = converted_files(files).select(
+        F.lit(None).cast("string").alias("source"), F.col("path").alias("raw_file"), "modified_at", F.col("json").alias("raw_data"), F.col("error").alias("reason")
+    )
+    return raw.load(scratch_table(converted, "converted-files"), list(order))
 
 
 def ingest_bill_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load newly arrived bill XML files into the raw table as JSON; unreadable files are set aside.
 
-    Returns the stored rows of the accepted files; rejects are stored beside them.
+    Returns the stored rows of the accepted files.
     """
-    converted = scratch_table(converted_files(read_table(spark, tables_dir, "bill_files")), "converted-files")
-    rejects = converted.where(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"))
-    write_table(rejects, store_path(spark, tables_dir, "raw_file_rejects"))
-    accepted = converted.where(F.col("error").isNull()).select(F.col("path").alias("raw_file"), F.col("json").alias("raw_data"))
-    return load_rows(spark, tables_dir, "raw_loaded", accepted, ["raw_file"])
+    return load_files(open_raw(spark, tables_dir), read_table(spark, tables_dir, "bill_files"))
 
 
 def bill_file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,28 +65,30 @@ def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("archive", F.col("x.member").alias("member"), F.col("x.size").alias("size"))
 
 
+def archived_documents(archives: DataFrame) -> DataFrame:
+    """Every XML member of archives (``path``, ``content``), converted or with the reason why not.
+
+    An archive that can't be opened gives one row without a member.
+    """
+    opened = archives.select("path", archive_xml_members_col("content").alias("m"))
+    unreadable = F.array(F.struct(F.lit(None).cast("string").alias("member"), F.lit(None).cast("string").alias("json"), F.lit("unreadable_archive").alias("error")))
+    return opened.select(F.col("path").alias("source"), F.explode(F.coalesce("m", unreadable)).alias("x")).select(
+        "source", F.col("x.member").alias("raw_file"), F.col("x.json").alias("raw_data"), F.col("x.error").alias("reason")
+    )
+
+
+def load_archives(raw: RawTable, archives: DataFrame) -> DataFrame:
+    """Append the XML members of archives to the raw table and return the accepted rows."""
+    return raw.load(scratch_table(archived_documents(archives), "archive-members"), ["source", "raw_file"])
+
+
 def ingest_bill_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unpack downloaded bill archives in memory and load every XML member into the raw table.
 
     Archives that cannot be opened are rejected whole, malformed members alone. Ids continue above
     the existing maximum in (archive path, member name) order.
     """
-    archives = read_table(spark, tables_dir, "bill_archives").select("path", "content")
-    loaded = scratch_table(archives.select("path", archive_xml_members_col("content").alias("m")), "archive-members")
-    members = loaded.select("path", F.explode("m").alias("x")).select(
-        "path", F.col("x.member").alias("member"), F.col("x.json").alias("json"), F.col("x.error").alias("error")
-    )
-    rejects = loaded.where(F.col("m").isNull()).select(
-        F.col("path").alias("archive"), F.lit(None).cast("string").alias("member"), F.lit("unreadable_archive").alias("reason")
-    ).unionByName(
-        members.where(F.col("error").isNotNull()).select(
-            F.col("path").alias("archive"), "member", F.col("error").alias("reason")
-        )
-    )
-    write_table(rejects, store_path(spark, tables_dir, "raw_archive_rejects"))
-    accepted = members.where(F.col("error").isNull())
-    accepted = accepted.select("path", F.col("member").alias("raw_file"), F.col("json").alias("raw_data"))
-    return load_rows(spark, tables_dir, "raw_loaded_archives", accepted, ["path", "raw_file"])
+    return load_archives(open_raw(spark, tables_dir), read_table(spark, tables_dir, "bill_archives"))
 
 
 def manifest_zip_links(spark: SparkSession, tables_dir: str) -> DataFrame:

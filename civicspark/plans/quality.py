@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark.operators import quality
+from civicspark.plans.raw_table import raw_rows
 from civicspark.schemas import ENUMS, LENGTH_LIMITS
 from civicspark.sources.tables import read_table
 
@@ -42,7 +43,7 @@ def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
             quality.primary_key_violations(
                 t("congress_roster"), "congress_roster", ["bio_id", "committee_id", "congress_id", "start_at"]
             ),
-            quality.primary_key_violations(t("bill_raw").select("raw_id"), "bill_raw", ["raw_id"]),
+            quality.primary_key_violations(raw_rows(spark, tables_dir).select("raw_id"), "bill_raw", ["raw_id"]),
         ]
     )
 
@@ -78,7 +79,7 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
                 views.history, "doc_id", views.documents, "doc_id", "document_history.doc_id"
             ),
             quality.foreign_key_orphans(
-                views.endorsements, "raw_id", t("bill_raw").select("raw_id"), "raw_id", "endorsement.raw_id"
+                views.endorsements, "raw_id", raw_rows(spark, tables_dir).select("raw_id"), "raw_id", "endorsement.raw_id"
             ),
         ]
     )

@@ -1,34 +1,25 @@
 """Validated replacement and incremental merging of the four stored bill tables.
 
-Layout under ``<store>/<dataset>/bills``::
-
-    <generation>/history/batch=<k>/        append-only, one folder per merged batch
-    <generation>/endorsement/batch=<k>/    append-only
-    <generation>/rejects/batch=<k>/        append-only
-    <generation>/processed/batch=<k>/      raw ids merged by batch k
-    <generation>/document/v=<k>/           rewritten per batch (one row per bill)
-    <generation>/committee/v=<k>/          rewritten per batch (one row per committee)
-    <generation>/committee_counts/v=<k>/   mention counts per (id, name), the committee vote state
-    _published/<millis>_<generation>_<k>   publish markers, newest wins
-
-A full rebuild starts a new generation at batch 1; an incremental merge adds batch k+1 to the
-current generation. Readers only see published batches, and a marker is written after every
-table of its batch has been written and validated, so a stop leaves the old tables current.
-Batch folders of history and endorsement are never copied: an increment writes only new rows
-plus the two small per-bill and per-committee tables.
+The tables lie in the store that the single ``build_*`` jobs use too. A full rebuild replaces all of them. A merge
+appends the history, endorsements and rejects of new raw rows, and replaces the two tables with one row per bill and
+per committee. Either is one entry of the store's log, added only after all checks have passed.
+
+Beside the tables the store keeps the ids of raw rows already merged, and how often each committee name was
+mentioned, so that a merge can decide names again without reading old bills.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark.operators import bills
 from civicspark.operators.quality import enum_violations
-from civicspark.plans.store import _fs, new_version_name, write_table
+from civicspark.plans.bill_tables import bill_log, store_versions
+from civicspark.plans.ingest import load_archives, load_files
+from civicspark.plans.raw_table import open_raw, raw_rows
+from civicspark.plans.store import write_table
+from civicspark.plans.table_log import Stored, TableLog
 from civicspark.schemas import ENUMS
 from civicspark.session import store_path
 from civicspark.sources.tables import read_table
@@ -40,71 +31,6 @@ class ValidationError(RuntimeError):
     """The built tables break a key, reference or enum rule; nothing was replaced."""
 
 
-@dataclass
-class Published:
-    generation: str
-    batch: int
-
-
-def _bills_root(spark: SparkSession, tables_dir: str) -> str:
-    return store_path(spark, tables_dir, "bills")
-
-
-def current(spark: SparkSession, root: str) -> Published | None:
-    """The newest published (generation, batch), or None."""
-    marker_dir = f"{root}/_published"
-    fs, hdir, _ = _fs(spark, marker_dir)
-    if not fs.exists(hdir):
-        return None
-    names = sorted(str(s.getPath().getName()) for s in fs.listStatus(hdir))
-    names = [n for n in names if not n.startswith(".")]
-    if not names:
-        return None
-    _, generation, batch = names[-1].split("_")
-    return Published(generation, int(batch))
-
-
-def _publish(spark: SparkSession, root: str, pub: Published) -> None:
-    marker_dir = f"{root}/_published"
-    fs, hdir, jvm = _fs(spark, marker_dir)
-    fs.mkdirs(hdir)
-    name = f"{int(jvm.java.lang.System.currentTimeMillis()):015d}_{pub.generation}_{pub.batch}"
-    _, htmp, _ = _fs(spark, f"{marker_dir}/.{name}.tmp")
-    fs.create(htmp, True).close()
-    _, hmarker, _ = _fs(spark, f"{marker_dir}/{name}")
-    if not fs.rename(htmp, hmarker):
-        raise OSError(f"could not publish {name}")
-
-
-def read_published(spark: SparkSession, root: str, pub: Published) -> dict[str, DataFrame]:
-    """The stored bill tables of a published batch (history and endorsement up to that batch)."""
-    gen = f"{root}/{pub.generation}"
-
-    def upto(table: str) -> DataFrame:
-        return spark.read.parquet(f"{gen}/{table}").where(F.col("batch") <= pub.batch).drop("batch")
-
-    def at(table: str) -> DataFrame:
-        return spark.read.parquet(f"{gen}/{table}/v={pub.batch}")
-
-    return {
-        "document": at("document"),
-        "document_history": upto("history"),
-        "endorsement": upto("endorsement"),
-        "committee": at("committee"),
-        "committee_counts": at("committee_counts"),
-        "rejects": upto("rejects"),
-        "processed": upto("processed"),
-    }
-
-
-def _write_batch(spark: SparkSession, root: str, pub: Published, parts: dict[str, DataFrame]) -> None:
-    gen = f"{root}/{pub.generation}"
-    for table in ("history", "endorsement", "rejects", "processed"):
-        write_table(parts[table], f"{gen}/{table}/batch={pub.batch}")
-    for table in ("document", "committee", "committee_counts"):
-        write_table(parts[table], f"{gen}/{table}/v={pub.batch}")
-
-
 def validate(spark: SparkSession, tables: dict[str, DataFrame], raw_ids: DataFrame) -> list[str]:
     """Names of the rules the tables break (empty when all pass)."""
     doc, hist, endo, com = (tables[t] for t in ("document", "document_history", "endorsement", "committee"))
@@ -132,21 +58,9 @@ def validate(spark: SparkSession, tables: dict[str, DataFrame], raw_ids: DataFra
     return problems
 
 
-def _batch_parts(facts: DataFrame) -> dict[str, DataFrame]:
-    versions = bills.classify_versions(facts)
-    history = bills.document_history(versions)
+def _mention_counts(facts: DataFrame) -> DataFrame:
     mentions = bills.committee_mentions(facts)
-    counts = bills.committee_name_variants(
-        mentions.where(F.col("committee_id").isNotNull() & F.col("committee").isNotNull())
-    )
-    return {
-        "history": history,
-        "endorsement": bills.endorsements(facts),
-        "rejects": bills.bill_rejects(versions),
-        "processed": facts.select("raw_id"),
-        "document": bills.documents(history),
-        "committee_counts": counts,
-    }
+    return bills.committee_name_variants(mentions.where(F.col("committee_id").isNotNull() & F.col("committee").isNotNull()))
 
 
 def _committees_from_counts(counts: DataFrame) -> DataFrame:
@@ -157,9 +71,15 @@ def _committees_from_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def _row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    counts = [(t, int(tables[t].count())) for t in TABLES]
-    return spark.createDataFrame(counts, "table_name string, row_count long")
+def stored_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The published bill tables."""
+    log = bill_log(spark, tables_dir)
+    return {name: log.open(stored) for name, stored in log.tables().items()}
+
+
+def _row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = stored_tables(spark, tables_dir)
+    return spark.createDataFrame([(t, int(tables[t].count())) for t in TABLES], "table_name string, row_count long")
 
 
 def _cascade(spark: SparkSession, tables_dir: str) -> None:
@@ -168,69 +88,49 @@ def _cascade(spark: SparkSession, tables_dir: str) -> None:
     write_table(roster.limit(0), store_path(spark, tables_dir, "congress_roster"))
 
 
-def rebuild_from(spark: SparkSession, tables_dir: str, raw: DataFrame, cascade: bool = False) -> Published:
-    """Build all four tables from ``raw`` as a new generation; publish only if validation passes."""
-    root = _bills_root(spark, tables_dir)
-    pub = Published(new_version_name(), 1)
-    facts = bills.with_bill_facts(raw.select("raw_id", "raw_data")).persist(StorageLevel.MEMORY_AND_DISK)
-    parts = _batch_parts(facts)
-    parts["committee"] = _committees_from_counts(parts["committee_counts"])
-    _write_batch(spark, root, pub, parts)
-    facts.unpersist()
-    stored = read_published(spark, root, pub)
-    problems = validate(spark, stored, raw.select("raw_id"))
+def _check_and_publish(log: TableLog, replaced: dict[str, Stored], appended: dict[str, Stored], raw_ids: DataFrame) -> None:
+    before = log.tables()
+    after = {**before, **replaced, **{name: before[name].joined(more) for name, more in appended.items()}}
+    problems = validate(log.spark, {name: log.open(after[name]) for name in TABLES}, raw_ids)
     if problems:
         raise ValidationError("; ".join(problems))
-    _publish(spark, root, pub)
+    log.publish(replaced, appended)
+
+
+def rebuild_from(spark: SparkSession, tables_dir: str, raw: DataFrame, cascade: bool = False) -> None:
+    """Build all four tables from ``raw`` and replace the stored ones, only if validation passes."""
+    log = bill_log(spark, tables_dir)
+    facts, tables = store_versions(log, raw)
+    tables["document"] = log.write(bills.documents(log.open(tables["document_history"])), "document")
+    tables["endorsement"] = log.write(bills.endorsements(facts), "endorsement", ["id_type"])
+    tables["committee_counts"] = log.write(_mention_counts(facts), "committee_counts")
+    tables["committee"] = log.write(_committees_from_counts(log.open(tables["committee_counts"])), "committee")
+    _check_and_publish(log, tables, {}, raw.select("raw_id"))
     if cascade:
         _cascade(spark, tables_dir)
-    return pub
 
 
-def merge_into(spark: SparkSession, tables_dir: str, raw_batch: DataFrame, all_raw_ids: DataFrame) -> Published:
-    """Merge raw rows not merged before into the current tables as a new batch.
+def merge_into(spark: SparkSession, tables_dir: str, raw_batch: DataFrame, all_raw: DataFrame) -> None:
+    """Merge raw rows not merged before into the stored tables.
 
     A bill's date becomes the earlier of the stored and new dates, new versions, rejects and
     endorsements are appended, and mention counts are added so that committees whose counts change
-    are decided again. Rows already merged are skipped, so merging the same rows twice publishes
-    the same tables.
+    are decided again. Rows already merged are skipped, so merging the same rows twice changes nothing.
+    Without tables to merge into, everything in ``all_raw`` is built.
     """
-    root = _bills_root(spark, tables_dir)
-    pub = current(spark, root)
-    if pub is None:
-        return rebuild_from(spark, tables_dir, raw_batch)
-    stored = read_published(spark, root, pub)
-    new_raw = raw_batch.select("raw_id", "raw_data").join(stored["processed"], "raw_id", "left_anti")
-    facts = bills.with_bill_facts(new_raw).persist(StorageLevel.MEMORY_AND_DISK)
-    parts = _batch_parts(facts)
-    nxt = Published(pub.generation, pub.batch + 1)
-    parts["document"] = (
-        stored["document"]
-        .select("doc_id", F.col("action_date").alias("_old"))
-        .join(parts["document"].select("doc_id", F.col("action_date").alias("_new")), "doc_id", "full_outer")
-        .select(
-            "doc_id",
-            F.lit(None).cast("string").alias("committees"),
-            F.lit(None).cast("string").alias("chamber_of_origin"),
-            F.lit(None).cast("string").alias("doc_type"),
-            F.least("_old", "_new").alias("action_date"),
-        )
-    )
-    parts["committee_counts"] = (
-        stored["committee_counts"]
-        .unionByName(parts["committee_counts"])
-        .groupBy("committee_id", "committee")
-        .agg(F.sum("footprint").alias("footprint"))
-    )
-    parts["committee"] = _committees_from_counts(parts["committee_counts"])
-    _write_batch(spark, root, nxt, parts)
-    facts.unpersist()
-    merged = read_published(spark, root, nxt)
-    problems = validate(spark, merged, all_raw_ids)
-    if problems:
-        raise ValidationError("; ".join(problems))
-    _publish(spark, root, nxt)
-    return nxt
+    log = bill_log(spark, tables_dir)
+    stored = stored_tables(spark, tables_dir)
+    if not {*TABLES, "processed", "committee_counts", "rejects"} <= set(stored):
+        return rebuild_from(spark, tables_dir, all_raw)
+    new = raw_batch.select("raw_id", "raw_data").join(stored["processed"], "raw_id", "left_anti")
+    facts, appended = store_versions(log, new)
+    appended["endorsement"] = log.write(bills.endorsements(facts), "endorsement", ["id_type"])
+    dates = stored["document"].select("doc_id", "action_date").unionByName(log.open(appended["document_history"]).select("doc_id", "action_date"))
+    counts = stored["committee_counts"].unionByName(_mention_counts(facts))
+    counts = counts.groupBy("committee_id", "committee").agg(F.sum("footprint").alias("footprint"))
+    replaced = {"document": log.write(bills.documents(dates), "document"), "committee_counts": log.write(counts, "committee_counts")}
+    replaced["committee"] = log.write(_committees_from_counts(log.open(replaced["committee_counts"])), "committee")
+    _check_and_publish(log, replaced, appended, all_raw.select("raw_id"))
 
 
 def rebuild_bills(spark: SparkSession, tables_dir: str, cascade: bool = False) -> DataFrame:
@@ -238,15 +138,14 @@ def rebuild_bills(spark: SparkSession, tables_dir: str, cascade: bool = False) -
 
     Returns the rows written per table.
     """
-    raw = read_table(spark, tables_dir, "bill_raw")
-    pub = rebuild_from(spark, tables_dir, raw, cascade)
-    return _row_counts(spark, read_published(spark, _bills_root(spark, tables_dir), pub))
+    rebuild_from(spark, tables_dir, raw_rows(spark, tables_dir), cascade)
+    return _row_counts(spark, tables_dir)
 
 
 def incremental_rebuild(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
     """Build the tables from raw rows loaded before ``cutoff`` (default: the median load time),
     then merge the rows loaded at or after it. The result equals a full rebuild."""
-    raw = read_table(spark, tables_dir, "bill_raw")
+    raw = raw_rows(spark, tables_dir)
     if cutoff is None:
         cutoff = raw.select(
             F.percentile_approx(F.unix_micros(F.col("raw_date").cast("timestamp")), 0.5, 10000).alias("m")
@@ -255,5 +154,22 @@ def incremental_rebuild(spark: SparkSession, tables_dir: str, cutoff=None) -> Da
     else:
         cut = F.lit(cutoff).cast("timestamp_ntz")
     rebuild_from(spark, tables_dir, raw.where(F.col("raw_date") < cut))
-    pub = merge_into(spark, tables_dir, raw.where(F.col("raw_date") >= cut), raw.select("raw_id"))
-    return _row_counts(spark, read_published(spark, _bills_root(spark, tables_dir), pub))
+    merge_into(spark, tables_dir, raw.where(F.col("raw_date") >= cut), raw)
+    return _row_counts(spark, tables_dir)
+
+
+def refresh_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all waiting files and archives into the raw table, then rebuild the bill tables from old and new rows.
+
+    Returns every bill with its date, its versions and how many of these were loaded from files or archives.
+    Unreadable files, members and archives are set aside with their reason.
+    """
+    raw = open_raw(spark, tables_dir)
+    load_files(raw, read_table(spark, tables_dir, "bill_files"))
+    load_archives(raw, read_table(spark, tables_dir, "bill_archives"))
+    rebuild_from(spark, tables_dir, raw.rows())
+    tables = stored_tables(spark, tables_dir)
+    versions = tables["document_history"].groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("versions"), F.count_if(F.col("raw_id") > raw.last_given_id()).alias("loaded")
+    )
+    return tables["document"].select("doc_id", "action_date").join(versions, "doc_id")

@@ -4,8 +4,7 @@ Each job reads its input table as a file stream, keeps its progress in a checkpo
 the store (so a stopped job resumes where it stopped) and writes every micro-batch through
 ``foreachBatch`` into a stored table:
 
-* appends go to one folder per batch id, rewritten whole if the batch is replayed, so a replay
-  after a failure never loads a row twice;
+* loads go through the raw table, which knows what it has, so a replay never loads a row twice;
 * upserts write a new version of the table per batch and publish it last, so a stop leaves the
   previous version current.
 
@@ -19,12 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark.operators import bills, rollcalls
-from civicspark.operators.ids import assign_ids
-from civicspark.plans.ingest import LANDING_FILE, converted_files, load_time
-from civicspark.plans.store import current_version, path_exists, publish_version, write_table
-from civicspark.schemas import INPUTS
+from civicspark.plans.ingest import load_files
+from civicspark.plans.raw_table import open_raw
+from civicspark.plans.store import current_version, publish_version, write_table
+from civicspark.schemas import INPUTS, RAW
 from civicspark.session import checkpoint_dir, store_path
-from civicspark.sources.tables import read_table
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -40,12 +38,6 @@ def _run(query_builder, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _batches(spark: SparkSession, root: str) -> DataFrame | None:
-    if not path_exists(spark, root):
-        return None
-    return spark.read.parquet(root).drop("batch")
-
-
 def upsert_version(batch: DataFrame, root: str, epoch: int, keys: list[str]) -> None:
     """Write the current version of ``root`` with the rows of ``batch`` replacing equal keys."""
     spark = batch.sparkSession
@@ -70,38 +62,18 @@ def read_version(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_bill_stream_to(spark: SparkSession, tables_dir: str, root: str, max_files: int | None = None) -> DataFrame:
-    """Load bill files as they arrive into ``root`` (one folder per batch); rejects beside it.
+    """Load bill files into the raw table as they arrive, keeping the stream's progress under ``root``.
 
-    Within a batch, accepted files get ids in (modified_at, path) order above the largest id of the
-    raw table and of every earlier batch, and files already loaded by an earlier batch are
-    skipped. A replayed batch rewrites its own folder with the same rows.
+    Files get ids in (modified_at, path) order within a batch. A batch that is replayed after a stop finds its
+    files loaded and adds nothing.
     """
-    checkpoint_dir(spark)
-    base_raw = int(read_table(spark, tables_dir, "bill_raw").agg(F.max("raw_id")).first()[0] or 0)
-    rows_root, rejects_root = f"{root}/rows", f"{root}/rejects"
+    raw = open_raw(spark, tables_dir, run=f"{root}/raw")
 
     def load(batch: DataFrame, epoch: int) -> None:
-        s = batch.sparkSession
-        earlier = _batches(s, rows_root)
-        if earlier is not None:
-            earlier = s.read.parquet(rows_root).where(F.col("batch") < epoch).drop("batch")
-        converted = converted_files(batch, LANDING_FILE)
-        ok = converted.where(F.col("error").isNull())
-        base = base_raw
-        if earlier is not None:
-            ok = ok.join(earlier.select(F.col("raw_file").alias("path")), "path", "left_anti")
-            base = max(base, int(earlier.agg(F.max("raw_id")).first()[0] or 0))
-        with_ids = assign_ids(ok, ["modified_at", "path"], base, "raw_id")
-        rows = with_ids.select(
-            "raw_id", F.col("json").alias("raw_data"), F.col("path").alias("raw_file"), load_time().alias("raw_date")
-        )
-        write_table(rows, f"{rows_root}/batch={epoch}")
-        rejects = converted.where(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"))
-        write_table(rejects, f"{rejects_root}/batch={epoch}")
+        load_files(raw, batch, order=("modified_at", "raw_file"))
 
-    stream = _stream(spark, tables_dir, "bill_files", max_files)
-    _run(stream.writeStream.foreachBatch(load), f"{root}/_checkpoint")
-    return spark.read.parquet(rows_root).drop("batch")
+    _run(_stream(spark, tables_dir, "bill_files", max_files).writeStream.foreachBatch(load), f"{root}/_checkpoint")
+    return raw.loaded().where(F.col("source").isNull()).select(*RAW.names)
 
 
 def ingest_bill_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

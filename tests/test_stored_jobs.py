@@ -80,12 +80,12 @@ def test_rebuild_replaces_and_a_failed_check_keeps_the_old_tables(spark, tmp_pat
     counts = dict(rows_of(rebuild.rebuild_bills(spark, folder)))
     assert counts == {"document": 1, "document_history": 2, "endorsement": 7, "committee": 1}
     assert dict(rows_of(rebuild.incremental_rebuild(spark, folder))) == counts
-    root = rebuild._bills_root(spark, folder)
-    before = rebuild.current(spark, root)
+    log = bill_tables.bill_log(spark, folder)
+    before = log.tables()
     monkeypatch.setitem(rebuild.ENUMS, "sponsor", ["sponsor"])
     with pytest.raises(rebuild.ValidationError, match="enums"):
         rebuild.rebuild_bills(spark, folder)
-    assert rebuild.current(spark, root) == before
+    assert log.tables() == before
 
 
 def test_groups_and_shapes_of_endorsers(spark, tmp_path):
