@@ -65,11 +65,11 @@ def _element_text(e: Column, key: str) -> Column:
     )
 
 
-def menu_entries(menus: DataFrame) -> DataFrame:
+def menu_entries(menus: DataFrame, fields: list[str] = MENU_FIELDS) -> DataFrame:
     """One row per ``vote`` listed in each well-formed ``vote_summary`` menu body.
 
     Input needs column ``body``; output keeps the input columns and adds ``position`` (from 1)
-    and the trimmed texts of the vote fields. Unreadable bodies and other roots give no row.
+    and the trimmed texts of ``fields``. Unreadable bodies and other roots give no row.
     """
     converted = menus.withColumn("_c", xml_to_json_col("body"))
     doc = F.parse_json(F.col("_c.json"))
@@ -85,7 +85,7 @@ def menu_entries(menus: DataFrame) -> DataFrame:
     return exploded.select(
         *cols,
         (F.col("_pos") + 1).alias("position"),
-        *[_element_text(F.col("_e"), f).alias(f) for f in MENU_FIELDS],
+        *[_element_text(F.col("_e"), f).alias(f) for f in fields],
     )
 
 
@@ -152,6 +152,13 @@ def roll_calls(responses: DataFrame, grid: DataFrame | None) -> DataFrame:
     )
 
 
+def newest_menus(responses: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest readable menu per ``keys``, with its ``url`` and ``body``, even if it lists no vote."""
+    menus = _good_get(classify_responses(responses).where(F.col("kind") == "menu"))
+    is_menu = F.try_variant_get(F.parse_json(xml_to_json_col("body")["json"]), "$", "map<string,variant>")
+    return latest(menus.where(F.array_contains(F.map_keys(is_menu), "vote_summary")), keys, ["url", "body"])
+
+
 def refetch_list(responses: DataFrame) -> DataFrame:
     """Votes listed in the newest readable menu of each session that no crawl ever fetched
     successfully as well-formed XML."""

@@ -47,6 +47,9 @@ INPUTS: dict[str, T.StructType] = {
     ),
 }
 
+# Values of columns that an input may lack: table -> column -> value.
+DEFAULTS = {"senate_list": {"senate_id": "0"}}
+
 # Tables the bill and member flows build.
 RAW = INPUTS["bill_raw"]
 DOCUMENT = _struct(
