@@ -13,11 +13,15 @@ from civicspark.functions.xmljson import xml_to_json_col
 from civicspark.plans.raw_table import RawTable, open_raw
 from civicspark.plans.store import scratch_table
 from civicspark.sources.archives import archive_entries_col, archive_xml_members_col
+from civicspark.sources.folders import read_folder
 from civicspark.sources.tables import read_table
 
 # Landing-zone layout of newly arrived bill files: /landing/bills/{congress}/{type}/{name}.xml.
 LANDING_FILE = r"^/landing/bills/[^/]+/[^/]+/[^/]+\.xml$"
 
+# Larger files don't fit one column value.
+MAX_FILE_BYTES = 1 << 30
+
 MANIFEST_SCHEMA = "files array<struct<mimeType: string, link: string>>"
 ZIP_MIME_TYPE = "application/zip"
 
@@ -91,6 +95,29 @@ def ingest_bill_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_archives(open_raw(spark, tables_dir), read_table(spark, tables_dir, "bill_archives"))
 
 
+def load_folder(raw: RawTable, folder: str) -> DataFrame:
+    """Load the bill files and ZIP archives below a folder into the raw table.
+
+    Returns ``path`` (below the folder), ``member`` (null for a file) and ``raw_data`` of every document accepted.
+    Files too large for memory are set aside like unreadable ones.
+    """
+    files = read_folder(raw.log.spark, folder, (".xml", ".zip"))
+    size = F.col("length") <= MAX_FILE_BYTES
+    bills = converted_files(files.where(size)).select(
+        F.lit(None).cast("string").alias("source"), F.col("path").alias("raw_file"), F.col("json").alias("raw_data"), F.col("error").alias("reason")
+    )
+    archives = archived_documents(files.where(size & F.endswith("path", F.lit(".zip"))))
+    too_large = files.where(~size).select(
+        F.lit(None).cast("string").alias("source"), F.col("path").alias("raw_file"), F.lit(None).cast("string").alias("raw_data"), F.lit("too_large").alias("reason")
+    )
+    found = scratch_table(bills.unionByName(archives).unionByName(too_large), "folder-documents")
+    raw.load(found, ["source", "raw_file"])
+    accepted = found.where(F.col("reason").isNull())
+    return accepted.select(
+        F.coalesce("source", "raw_file").alias("path"), F.when(F.col("source").isNotNull(), F.col("raw_file")).alias("member"), "raw_data"
+    )
+
+
 def manifest_zip_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ZIP archive links of the bulk download manifests (exact ``application/zip`` type)."""
     manifests = read_table(spark, tables_dir, "bulk_manifests").select("url", "body")

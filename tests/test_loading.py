@@ -101,3 +101,28 @@ def test_log_changes_tables_together_and_never_repeats_ids(spark, tmp_path):
     other.publish(appended={"a": two}, dropped=("b",))
     assert rows_of(log.read("a")) == [(1,), (2,)] and set(log.tables()) == {"a"}
     assert log.reserve_ids(1) == 18
+
+
+def test_a_real_folder_loads_whatever_its_files_are_called(spark, landing, tmp_path):
+    top = tmp_path / "down loads"
+    names = ["a b.xml", "100%41.xml", "_draft.xml", "für Ömer 漢.xml", ".hidden.xml", "upper.XML", "notes.txt"]
+    for name in names:
+        path = top / "landing/bills/117/hr" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(bill_xml(len(name)))
+    latin = '<?xml version="1.0" encoding="ISO-8859-1"?><bill>Zoë</bill>'
+    (top / "landing/bills/117/hr/latin.xml").write_bytes(latin.encode("latin-1"))
+    (top / "landing/bills/117/hr/cut.xml").write_text("<bill>")
+    (top / "landing/bills/117/hr/deeper").mkdir()
+    (top / "landing/bills/117/hr/deeper/x.xml").write_text(bill_xml(1))
+    (top / "_zips").mkdir()
+    (top / "_zips/%20 ü.zip").write_bytes(archive({"hr/_2 %.xml": bill_xml(2), "hr/x.xml": "<"}))
+    (top / "bad.zip").write_bytes(b"PK")
+    raw = raw_table.open_raw(spark, landing)
+    found = rows_of(ingest.load_folder(raw, str(top)))
+    base = "/landing/bills/117/hr/"
+    assert [f[:2] for f in found] == sorted([(base + n, None) for n in [*names[:5], "latin.xml"]] + [("/_zips/%20 ü.zip", "hr/_2 %.xml")])
+    assert json.loads(next(data for path, _, data in found if path.endswith("latin.xml"))) == {"bill": "Zoë"}
+    assert raw.loaded().count() == len(found) and raw.log.read("rejects").count() == 3
+    (tmp_path / "empty").mkdir()
+    assert ingest.load_folder(raw_table.open_raw(spark, landing), f"{tmp_path}/empty").count() == 0
