@@ -3,8 +3,9 @@
 A conversation's turns are cut by the running sum of their tokens: a turn that lies within one
 ``budget`` cell shares that cell's window, a turn that crosses a border gets a window of its own. So
 no window has more than ``budget`` new tokens, unless a single turn is longer. Each window starts
-with the system turn and up to ``history`` tokens of the turns before it; these repeats never count
-as targets, so every assistant text is learned exactly once.
+with the system turn and up to ``history`` tokens of the turns before it, and if it opens with an answer, with
+the turn that is answered, however long. These repeats never count as targets, so every assistant text is
+learned exactly once.
 
 Control strings inside texts are escaped with a backslash (``<|`` becomes ``<\\|``), and every
 existing backslash run in that place grows by one, so the escape can be undone.
@@ -57,7 +58,10 @@ def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTOR
     by_start = Window.partitionBy("conv_id").orderBy("start")
     placed = placed.withColumn("opens", F.col("window") != F.coalesce(F.lag("window").over(by_start), F.lit(-1)))
     soon = by_start.rangeBetween(1, history)
-    placed = placed.withColumn("later", F.collect_list(F.when(F.col("opens"), F.col("window"))).over(soon))
+    by_place = Window.partitionBy("conv_id").orderBy("position")
+    answered = F.when(F.lead("opens").over(by_place) & (F.lead("role").over(by_place) == "assistant"), F.array(F.lead("window").over(by_place)))
+    placed = placed.withColumn("soon", F.collect_list(F.when(F.col("opens"), F.col("window"))).over(soon)).withColumn("answered", answered)
+    placed = placed.withColumn("later", F.array_union("soon", F.coalesce("answered", F.array().cast("array<bigint>"))))
 
     turn = ("position", "role", "text")
     own = placed.select("conv_id", "window", *turn, F.lit(False).alias("again"))

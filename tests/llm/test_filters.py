@@ -149,3 +149,12 @@ def test_windows_read_back_and_stay_in_budget(spark):
     digests = {r.conv_id: r for r in chat_windows.window_digests(chat_windows.format_windows(table)).collect()}
     assert digests[1].n_turns == 60 and digests[2].loss_chars == 6
     assert chat_windows.format_windows(table.limit(0)).count() == 0
+
+
+def test_an_answer_never_opens_a_window_without_its_question(spark):
+    # Made-up turns; the questions are longer than the history.
+    turns = [(1, i, ("user", "assistant")[i % 2], " ".join([f"w{i}"] * (60 if i % 2 == 0 else 20))) for i in range(12)]
+    table = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
+    for w in chat_windows.format_windows(table, budget=100, history=10).collect():
+        roles = [part.split("\n")[0] for part in w.formatted.split("<|im_start|>")[1:]]
+        assert all(i and roles[i - 1] == "user" for i, role in enumerate(roles) if role == "assistant")
