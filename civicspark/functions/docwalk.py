@@ -92,6 +92,12 @@ def element_text(value: object) -> str | None:
     return text if text != "" else None
 
 
+def _texts(value: object) -> list[str | None]:
+    """Texts of a value's elements, None for one without text. Nulls beside other elements add nothing."""
+    found = elements(value)
+    return [element_text(v) for v in ([v for v in found if v is not None] or found[:1])]
+
+
 def _attr(value: object, name: str) -> str | None:
     if not isinstance(value, dict):
         return None
@@ -165,7 +171,7 @@ def bill_facts(doc: object) -> dict:
     * legis_type: JSON text of every found non-null element, quotes kept;
     * action_dates: ``@date`` on the children of the first element of every found ``action``;
     * attest_dates: ``@date`` on the children of every ``attestation-group`` element;
-    * persons: ``@name-id`` of ``sponsor``/``cosponsor`` under each action's ``action-desc``;
+    * persons: ``@name-id`` and text of ``sponsor``/``cosponsor`` under each action's ``action-desc``; either may be null;
     * committee_ids: ``@committee-id`` on any child of any child of every action;
     * mentions: each ``committee-name`` object that is a child of a child of an action, with its
       id and its ``#text`` as JSON string text;
@@ -180,9 +186,9 @@ def bill_facts(doc: object) -> dict:
     for obj, _depth in iter_objects(doc):
         for key, value in obj.items():
             if key == "congress":
-                congress.extend(element_text(v) for v in elements(value))
+                congress.extend(_texts(value))
             elif key == "legis-num":
-                legis_num.extend(element_text(v) for v in elements(value))
+                legis_num.extend(_texts(value))
             elif key == "legis-type":
                 legis_type.extend(pg_json_text(v) for v in elements(value) if v is not None)
             elif key == "action":
@@ -228,11 +234,9 @@ def bill_facts(doc: object) -> dict:
                     if role not in desc:
                         continue
                     for person in elements(desc[role]):
-                        pid = _attr(person, "@name-id")
-                        if pid is not None:
-                            persons.append(
-                                {"role": role, "id": pid.replace('"', ""), "name": element_text(person)}
-                            )
+                        pid, name = _attr(person, "@name-id"), element_text(person)
+                        if pid is not None or name is not None:
+                            persons.append({"role": role, "id": pid and pid.replace('"', ""), "name": name})
             for child in action.values():
                 for e1 in elements(child):
                     if not isinstance(e1, dict):

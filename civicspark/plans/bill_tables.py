@@ -25,13 +25,14 @@ class BillViews:
     """The bill tables derived from one search of the raw table, computed lazily.
 
     The searched facts are written once to scratch storage, so a job that needs several bill tables
-    parses each document only once and leaves nothing in Spark's cache.
+    parses each document only once and leaves nothing in Spark's cache. ``raw`` gives other bills
+    (``raw_id``, ``raw_data``) than those of the raw table.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, raw: DataFrame | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
-        raw = raw_rows(spark, tables_dir).select("raw_id", "raw_data")
+        raw = raw if raw is not None else raw_rows(spark, tables_dir).select("raw_id", "raw_data")
         facts = bills.with_bill_facts(raw).withColumn("raw_data", F.lit(None).cast("string"))
         self.facts = scratch_table(facts, "bill-facts")
 
@@ -151,6 +152,7 @@ def endorser_id_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
     facts = BillViews(spark, tables_dir).facts
     return (
         bills.person_mentions(facts)
+        .where(F.col("id").isNotNull())
         .groupBy("id", "role")
         .agg(
             F.coalesce(F.first("id_type"), F.lit("none")).alias("shape"),

@@ -13,7 +13,10 @@ from civicspark.operators.members import judged_rows
 from civicspark.plans.bill_tables import BillViews
 from civicspark.plans.store import scratch_table
 from civicspark.plans.members import member_directory_rows
+from civicspark.sources.tables import read_table
 
+# The model is fitted on at most so many bills, chosen by a hash of their id.
+MAX_TRAINING_ROWS = 20_000
 # Share of bills (by a hash of doc_id) held out for evaluation; versions of a bill stay together.
 HOLDOUT_PERCENT = 20
 # Honorifics written before sponsor names in bills.
@@ -49,27 +52,34 @@ def referral_pipeline() -> Pipeline:
             StringIndexer(inputCol="sponsor", outputCol="sponsor_ix", handleInvalid="keep"),
             OneHotEncoder(inputCol="sponsor_ix", outputCol="sponsor_vec", handleInvalid="keep"),
             VectorAssembler(inputCols=["tfidf", "sponsor_vec"], outputCol="features"),
-            LogisticRegression(maxIter=50, regParam=0.01, family="multinomial"),
+            LogisticRegression(maxIter=25, regParam=0.01, family="multinomial"),
         ]
     )
 
 
-def committee_referral_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train a referral model on the bills' own committee mentions and score the held-out bills.
+def committee_referral_model(spark: SparkSession, tables_dir: str, max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """Learn from introduced bills which committee a title and a sponsor lead to, and predict held-out bills.
 
-    Returns one row per held-out version: the committee it names, the predicted one and whether
-    they agree, so accuracy is ``avg(correct)``.
+    Returns one row per held-out version: the committee it names, the predicted one, the commonest committee
+    in training as a baseline, and whether the prediction is right, so accuracy is ``avg(correct)``.
     """
-    examples = scratch_table(referral_examples(BillViews(spark, tables_dir)), "referrals")
-    model = referral_pipeline().fit(examples.where(~F.col("holdout")))
-    labels = model.stages[0].labels
-    scored = model.transform(examples.where(F.col("holdout")))
-    scored = IndexToString(inputCol="prediction", outputCol="predicted_committee_id", labels=list(labels)).transform(scored)
+    introduced = read_table(spark, tables_dir, "referral_bills").select("raw_id", "raw_data")
+    examples = scratch_table(referral_examples(BillViews(spark, tables_dir, introduced)), "referrals")
+    known = examples.where(~F.col("holdout")).dropDuplicates(["doc_id"])
+    training = scratch_table(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows), "referral-training")
+    commonest = training.groupBy("committee_id").count().orderBy(F.desc("count"), "committee_id").first()
+    if commonest is None:
+        nothing = F.lit(None).cast("string")
+        return examples.where("holdout").select("raw_id", "doc_id", "committee_id", nothing.alias("predicted_committee_id"), nothing.alias("baseline_committee_id"), F.lit(False).alias("correct"))
+    model = referral_pipeline().fit(training)
+    scored = model.transform(examples.where("holdout"))
+    scored = IndexToString(inputCol="prediction", outputCol="predicted_committee_id", labels=list(model.stages[0].labels)).transform(scored)
     return scored.select(
         "raw_id",
         "doc_id",
         "committee_id",
         "predicted_committee_id",
+        F.lit(commonest.committee_id).alias("baseline_committee_id"),
         (F.col("committee_id") == F.col("predicted_committee_id")).alias("correct"),
     )
 
@@ -87,7 +97,7 @@ def member_identity_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     Rule 1 (``normalized_id``): the id with spaces removed and upper-cased names a member.
     Rule 2 (``family_name``): exactly one member has the written family name.
     Otherwise the match is ``ambiguous`` (several members) or ``none``. One row per unresolved
-    (raw_id, role, written id).
+    (raw_id, role, written id and name); names without any id go by the second rule.
     """
     views = BillViews(spark, tables_dir)
     mentions = views.facts.select("raw_id", F.explode("f.persons").alias("p")).select(
@@ -96,9 +106,9 @@ def member_identity_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = judged_rows(member_directory_rows(spark, tables_dir)).where("has_brackets")
     directory = rows.groupBy("id").agg(F.min_by(F.col("n.familyName"), F.struct("page_id", "row_no")).alias("family"))
     ids = directory.select(F.col("id").alias("written_id"))
-    senate_shaped = F.col("written_id").rlike("^S[1-9]")
+    senate_shaped = F.coalesce(F.col("written_id").rlike("^S[1-9]"), F.lit(False))
     unresolved = mentions.join(ids, "written_id", "left_anti").where(~senate_shaped).dropDuplicates(
-        ["raw_id", "role", "written_id"]
+        ["raw_id", "role", "written_id", "written_name"]
     )
     norm = unresolved.withColumn("norm_id", F.upper(F.regexp_replace("written_id", r"\s", "")))
     by_id = norm.join(directory.select(F.col("id").alias("norm_id")), "norm_id", "left_semi").withColumn(

@@ -19,8 +19,11 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
+_RAW = _struct(("raw_id", L), ("raw_data", S), ("raw_file", S), ("raw_date", TS))
+
 INPUTS: dict[str, T.StructType] = {
-    "bill_raw": _struct(("raw_id", L), ("raw_data", S), ("raw_file", S), ("raw_date", TS)),
+    "bill_raw": _RAW,
+    "referral_bills": _RAW,
     "bill_files": _struct(("path", S), ("modified_at", TS), ("content", S)),
     "bill_archives": _struct(("path", S), ("modified_at", TS), ("content", BIN)),
     "bulk_manifests": _struct(("url", S), ("fetched_at", TS), ("body", S)),

@@ -137,3 +137,24 @@ def test_name_cleaning_keeps_case_and_collapses_indent(spark):
     facts, _, _ = build(spark, {1: doc})
     names = [r[0] for r in rows_of(bills.committee_mentions(facts), ["committee"])]
     assert "RIVERS & Ports" in names
+
+
+def raw_json(spark, docs: dict[int, str]):
+    return spark.createDataFrame(list(docs.items()), "raw_id long, raw_data string")
+
+
+def test_nulls_beside_other_elements_add_nothing(spark):
+    form = '{"bill": {"form": {"congress": %s, "legis-num": %s}}}'
+    docs = {1: form % ('["116th CONGRESS", null]', '[null, "H. R. 7"]'), 2: form % ("[null, null]", '"S. 1"'), 3: form % ('["116th", {"@display": "no"}]', '"S. 1"')}
+    versions = bills.classify_versions(bills.with_bill_facts(raw_json(spark, docs)))
+    assert rows_of(versions, ["raw_id", "reason"]) == [(1, None), (2, "missing_id"), (3, "missing_id")]
+    assert rows_of(bills.document_history(versions), ["doc_id"]) == [("116th H. R. 7",)]
+
+
+def test_dates_of_actions_and_attestations_pair_by_place(spark):
+    """With two dates on the first action, each takes the place of the attestation date beside it."""
+    two = VERSION_1.replace("</action-date>\n    <action-desc>\n      <sponsor", '</action-date><other-date date="20190120">x</other-date><action-desc><sponsor')
+    attested = "".join(f'<attestation-group><d date="{d}"/></attestation-group>' for d in ("20190101", "20190102", "20190111"))
+    docs = {1: two, 2: two.replace("</form>", f"{attested}</form>"), 3: two.replace("</form>", f"{attested.replace('20190111', '20190109')}</form>")}
+    _, _, history = build(spark, docs)
+    assert [r[0].day for r in rows_of(history.orderBy("raw_id"), ["action_date"])] == [9, 10, 10]
