@@ -1,14 +1,17 @@
 """Language-model scoring with a hashed maximum-entropy model.
 
-A word's probability is that of its class given the context, times its share of the class. Classes are
-the most frequent words (one each), all others by their last two bytes, and one class for words seen
-once or never. The class softmax adds up hashed features of the context: the word before, the two words
-before it as skip features, and the last two words together.
+A word's probability is that of its class given the context, times that of its slot in the class given the
+context and the class. Classes are the most frequent words (one each), all others by their last two bytes, and
+one class for words seen once or never. In a class of the second kind the most frequent words have a slot each;
+the others share slots by their first bytes, and split a slot by their counts. Both softmaxes add up hashed
+features of the context: the word before, the two words before it as skip features, and the last two words
+together. The table of features grows with the number of distinct words, up to ``MOST_FEATURE_BITS``.
 
 Training is one pass over all training texts in ``ROUNDS`` parts. In each, every task runs gradient
 steps on its own texts from the common weights, and the changes are averaged per feature, weighted by
 how often each task met it. Word counts cover all training texts. Only the ``HEAD_WORDS`` most frequent
-words travel to every task; all others are looked up by a join.
+words travel to every task; all others are looked up by a join when texts are scored, and in training a Bloom
+filter of the words seen more than once tells them from those seen once.
 
 Defined results: a null text is an empty one and consists of the closing token alone; without training
 texts all words are unknown; rows that repeat both id and text get equal scores, one row each.
@@ -34,8 +37,12 @@ OWN_CLASSES, ENDINGS = 31, 32
 RARE = OWN_CLASSES + ENDINGS
 CLASSES = RARE + 1
 HEAD_WORDS = 1 << 17
-FEATURE_BITS = 14
-FEATURE_ROWS = 1 << FEATURE_BITS
+# Slots of words with one of their own, and slots that the other words of a class share.
+OWN_SLOTS, SHARED_SLOTS = 48, 16
+WIDTH = CLASSES
+WORDS_PER_FEATURE_ROW = 64
+FEWEST_FEATURE_BITS, MOST_FEATURE_BITS = 14, 18
+FILTER_BITS_PER_WORD, MOST_FILTER_BYTES, FILTER_BLOCK = 12, 1 << 24, 1 << 16
 ROUNDS = 2
 STEP_TOKENS = 4096
 SHORT_RUN = 16
@@ -57,16 +64,27 @@ def ending(word: bytes) -> int:
     return zlib.crc32(word[-2:]) % ENDINGS
 
 
+def beginning(word: bytes) -> int:
+    return zlib.crc32(word[:3]) % SHARED_SLOTS
+
+
 class Numbers(dict):
-    """Head words' numbers; any other word gets a number by its ending."""
+    """Head words' numbers; any other word gets a number by its ending and its beginning."""
 
     def __missing__(self, word: bytes) -> int:
-        return HEAD_WORDS + ending(word)
+        return HEAD_WORDS + ending(word) * SHARED_SLOTS + beginning(word)
+
+
+TAIL_NUMBERS = ENDINGS * SHARED_SLOTS
 
 
 @dataclass
 class Vocabulary:
-    """Counts of the training texts, as every task needs them."""
+    """Counts of the training texts, as every task needs them.
+
+    ``shared_mass`` has the tokens of all words seen more than once, by ending and beginning; words with a class of
+    their own aren't in it.
+    """
 
     words: list[bytes]
     counts: np.ndarray
@@ -74,23 +92,40 @@ class Vocabulary:
     distinct: int
     once: int
     twice: int
-    ending_mass: np.ndarray
+    shared_mass: np.ndarray
 
     def __post_init__(self) -> None:
-        own = np.arange(len(self.words)) < OWN_CLASSES
-        by_ending = np.array([OWN_CLASSES + ending(w) for w in self.words], np.int64)
-        self.classes = np.concatenate([np.where(own, np.arange(len(self.words)), by_ending), np.zeros(HEAD_WORDS - len(self.words), np.int64), OWN_CLASSES + np.arange(ENDINGS)]).astype(np.int64)
-        mass = np.where(own, self.counts, self.ending_mass[by_ending - OWN_CLASSES] if len(by_ending) else 1)
-        self.share = np.zeros(HEAD_WORDS + ENDINGS)
-        self.share[: len(self.words)] = np.log10(self.counts / mass) if len(self.words) else 0
+        known = len(self.words)
+        self.classes = np.concatenate([np.zeros(HEAD_WORDS, np.int64), OWN_CLASSES + np.arange(TAIL_NUMBERS) // SHARED_SLOTS])
+        self.slots = np.concatenate([np.full(HEAD_WORDS, -1), OWN_SLOTS + np.arange(TAIL_NUMBERS) % SHARED_SLOTS])
+        self.slot_mass = np.zeros((ENDINGS, WIDTH))
+        self.slot_mass[:, OWN_SLOTS:] = self.shared_mass
+        taken = [0] * ENDINGS
+        for number, word in enumerate(self.words):
+            if number < OWN_CLASSES:
+                self.classes[number] = number
+                continue
+            last, first = ending(word), OWN_SLOTS + beginning(word)
+            slot = taken[last] if taken[last] < OWN_SLOTS else first
+            if slot < OWN_SLOTS:
+                taken[last] += 1
+                self.slot_mass[last, slot] = self.counts[number]
+                self.slot_mass[last, first] -= self.counts[number]
+            self.classes[number], self.slots[number] = OWN_CLASSES + last, slot
+        self.share = np.zeros(HEAD_WORDS + TAIL_NUMBERS)
+        inner = np.flatnonzero(self.slots[:known] >= 0)
+        self.share[inner] = np.log10(self.counts[inner] / self.slot_mass[self.classes[inner] - OWN_CLASSES, self.slots[inner]])
         self.unseen = (self.once + 1) / (self.once + 2 * self.twice + 2)
+        self.feature_bits = int(np.clip(np.ceil(np.log2(max(1, self.distinct / WORDS_PER_FEATURE_ROW))), FEWEST_FEATURE_BITS, MOST_FEATURE_BITS))
 
-    def class_prior(self) -> np.ndarray:
-        counts = np.zeros(CLASSES)
-        counts[: min(OWN_CLASSES, len(self.words))] = self.counts[:OWN_CLASSES]
-        counts[OWN_CLASSES:RARE] = self.ending_mass
-        counts[RARE] = self.once
-        return np.log((counts + 0.5) / (counts + 0.5).sum()).astype(np.float32)
+    def priors(self) -> np.ndarray:
+        """Log shares without context: of the classes in the first row, then of the slots of each class by ending."""
+        counts = np.zeros((1 + ENDINGS, WIDTH))
+        counts[0, : min(OWN_CLASSES, len(self.words))] = self.counts[:OWN_CLASSES]
+        counts[0, OWN_CLASSES:RARE] = self.slot_mass.sum(axis=1)
+        counts[0, RARE] = self.once
+        counts[1:] = self.slot_mass
+        return np.log((counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True)).astype(np.float32)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -115,44 +150,90 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     words = [bytes(w) for w in head.column("word").to_pylist()]
     own = [F.lit(bytearray(w)) for w in words[:OWN_CLASSES]]
     in_ending = (F.col("n") > 1) & (~F.col("word").isin(own) if own else F.lit(True))
-    group = F.when(in_ending, F.pmod(F.crc32(F.expr("right(word, 2)")), F.lit(ENDINGS)))
+    by_ending, by_beginning = [F.pmod(F.crc32(F.expr(part)), F.lit(n)) for part, n in (("right(word, 2)", ENDINGS), ("left(word, 3)", SHARED_SLOTS))]
+    group = F.when(in_ending, by_ending * SHARED_SLOTS + by_beginning)
     totals = counts.withColumn("e", group).groupBy("e").agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("words"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")
     ).collect()
-    mass = np.zeros(ENDINGS)
+    mass = np.zeros(TAIL_NUMBERS)
     for row in totals:
         if row.e is not None:
             mass[row.e] = row.n
     add = lambda name: sum(row[name] for row in totals)
-    return Vocabulary(words, np.array(head.column("n").to_pylist(), np.float64), add("n"), add("words"), add("once"), add("twice"), mass)
+    return Vocabulary(words, np.array(head.column("n").to_pylist(), np.float64), add("n"), add("words"), add("once"), add("twice"), mass.reshape(ENDINGS, SHARED_SLOTS))
+
 
+class RepeatedWords:
+    """Bloom filter of words seen more than once; one hash, as its size follows the number of words."""
+
+    def __init__(self, counts: DataFrame, distinct: int):
+        size = min(MOST_FILTER_BYTES, max(FILTER_BLOCK, 1 << (distinct * FILTER_BITS_PER_WORD // 8).bit_length()))
+        schema = "block int, bits binary"
+
+        def merge(blocks: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+            for block, bits in blocks.items():
+                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "bits": [bits.tobytes()]})
+
+        def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            bits = np.zeros(size, np.uint8)
+            for batch in batches:
+                places = batch.column(0).to_numpy().view(np.uint64) % np.uint64(8 * size)
+                np.bitwise_or.at(bits, (places >> np.uint64(3)).astype(np.int64), np.uint8(1) << (places & np.uint64(7)).astype(np.uint8))
+            parts = bits.reshape(-1, FILTER_BLOCK)
+            yield from merge({block: parts[block] for block in np.flatnonzero(parts.any(axis=1)).tolist()})
+
+        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for block, bits in zip(*[c.to_pylist() for c in batch.columns]):
+                    held[block] = held.get(block, 0) | np.frombuffer(bits, np.uint8)
+            yield from merge(held)
 
-def feature_rows(numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Rows of the weight table that are active at each token, shape (tokens, 4)."""
+        self.bits = np.zeros((size // FILTER_BLOCK, FILTER_BLOCK), np.uint8)
+        for row in counts.where("n > 1").select(F.xxhash64("word")).mapInArrow(mark, schema).repartition("block").mapInArrow(add_up, schema).collect():
+            self.bits[row.block] = np.frombuffer(row.bits, np.uint8)
+
+    def has(self, words: list[bytes]) -> np.ndarray:
+        keys = np.fromiter((xxhash.xxh64_intdigest(w, HASH_SEED) for w in words), np.uint64, len(words)) % np.uint64(8 * self.bits.size)
+        return (self.bits.ravel()[(keys >> np.uint64(3)).astype(np.int64)] >> (keys & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def feature_keys(numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashes of the features that are active at each token, shape (tokens, 4)."""
     before = [numbers + 2]
     for back in range(1, CONTEXT + 1):
         shifted = np.concatenate([np.ones(1, np.int64), before[-1][:-1]])
         shifted[starts] = 1
         before.append(shifted)
     keys = [b * (2 * i + 1) + (i << 40) for i, b in enumerate(before[1:])] + [before[1] * 1_000_003 + before[2] + (9 << 40)]
-    mixed = np.stack(keys, axis=1).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
+    return np.stack(keys, axis=1).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def class_rows(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Rows of the weight table for classes: its first half."""
+    return (keys >> np.uint64(64 - bits)).view(np.int64)
+
 
+def slot_rows(keys: np.ndarray, classes: np.ndarray, bits: int) -> np.ndarray:
+    """Rows of the weight table for slots, which depend on the class too: its second half."""
+    mixed = (keys ^ (classes.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))[:, None]) * np.uint64(0xBF58476D1CE4E5B9)
+    return (mixed >> np.uint64(64 - bits)).view(np.int64) + (1 << bits)
 
-def class_shares(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Probability of every class at each token."""
+
+def shares(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Probability of every class, or of every slot, at each token; ``prior`` has a row per token or one for all."""
     odds = weights.take(rows[:, 0], axis=0)
     for column in range(1, rows.shape[1]):
         odds += weights.take(rows[:, column], axis=0)
     odds += prior
     odds -= odds.max(axis=1, keepdims=True)
     np.exp(odds, out=odds)
-    odds *= (1 / (odds @ np.ones(CLASSES, np.float32)))[:, None]
+    odds *= (1 / (odds @ np.ones(WIDTH, np.float32)))[:, None]
     return odds
 
 
-def multiplied_shares(factors: np.ndarray, prior: np.ndarray, rows: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log10 probability of the wanted class and of the class of rare words at each token.
+def log_shares(factors: np.ndarray, prior: np.ndarray, rows: np.ndarray, *wanted: np.ndarray | int) -> list[np.ndarray]:
+    """Log10 probabilities of the wanted columns at each token.
 
     ``factors`` and ``prior`` are exponentials, so a text needs no exponential of its own.
     """
@@ -160,8 +241,8 @@ def multiplied_shares(factors: np.ndarray, prior: np.ndarray, rows: np.ndarray,
     for column in range(1, rows.shape[1]):
         odds *= factors.take(rows[:, column], axis=0)
     odds *= prior
-    total = np.log10(odds @ np.ones(CLASSES, np.float32))
-    return np.log10(odds[np.arange(len(odds)), wanted]) - total, np.log10(odds[:, RARE]) - total
+    total = np.log10(odds @ np.ones(WIDTH, np.float32))
+    return [np.log10(odds[np.arange(len(odds)), column]) - total for column in wanted]
 
 
 def group_sums(values: np.ndarray, picked: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -182,19 +263,25 @@ def group_sums(values: np.ndarray, picked: np.ndarray, first: np.ndarray) -> tup
     return order, sums
 
 
-def gradient_steps(weights: np.ndarray, prior: np.ndarray, memory: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
-    """Adaptive gradient steps over tokens, in place, ``STEP_TOKENS`` at a time."""
+def grouped(values: np.ndarray) -> np.ndarray:
+    """A stable order that puts equal values side by side, by their lower and then their upper 16 bits."""
+    order = np.argsort(values.astype(np.uint16), kind="stable")
+    return order[np.argsort((values[order] >> 16).astype(np.uint16), kind="stable")]
+
+
+def gradient_steps(weights: np.ndarray, priors: np.ndarray, memory: np.ndarray, rows: np.ndarray, groups: np.ndarray, targets: np.ndarray) -> None:
+    """Adaptive gradient steps over tokens, in place, ``STEP_TOKENS`` at a time; ``groups`` are their rows of ``priors``."""
     for at in range(0, len(rows), STEP_TOKENS):
-        part, target = rows[at : at + STEP_TOKENS], classes[at : at + STEP_TOKENS]
-        error = class_shares(weights, prior, part)
+        part, target = rows[at : at + STEP_TOKENS], targets[at : at + STEP_TOKENS]
+        error = shares(weights, priors.take(groups[at : at + STEP_TOKENS], axis=0), part)
         error[np.arange(len(part)), target] -= 1
         flat = part.ravel()
-        order = np.argsort(flat.astype(np.int16), kind="stable")
+        order = grouped(flat)
         in_order = flat[order]
         first = np.flatnonzero(np.append(True, in_order[1:] != in_order[:-1]))
         longest_first, slope = group_sums(error, order // part.shape[1], first)
         touched = in_order[first[longest_first]]
-        squares = memory.take(touched) + np.einsum("ij,ij->i", slope, slope) / CLASSES
+        squares = memory.take(touched) + np.einsum("ij,ij->i", slope, slope) / WIDTH
         memory[touched] = squares
         slope *= (LEARNING_RATE / np.sqrt(squares + 1))[:, None]
         weights[touched] = weights.take(touched, axis=0) - slope
@@ -215,14 +302,21 @@ def numbered(batch: pa.RecordBatch, numbers: Numbers) -> Iterator[tuple[int, lis
             group, first, size = [], row + 1, 0
 
 
+def words_at(group: list[list[bytes]], starts: np.ndarray, places: np.ndarray) -> list[bytes]:
+    """The words at some places of a group of texts, which begin at ``starts``."""
+    owner = np.searchsorted(starts, places, "right") - 1
+    return [group[o][t] for o, t in zip(owner.tolist(), (places - starts[owner]).tolist())]
+
+
 def train(docs: DataFrame, counts: DataFrame, known: Vocabulary) -> np.ndarray:
-    """Class weights, shape (FEATURE_ROWS, CLASSES), learned from all texts of ``docs``.
+    """Weights for classes and, below them, for slots, learned from all texts of ``docs``.
 
     ``counts`` tells words seen once, whose class stands for unknown words.
     """
     context = docs.sparkSession.sparkContext
-    weights = np.zeros((FEATURE_ROWS, CLASSES), np.float32)
-    shared_words = context.broadcast(known)
+    table_rows = 2 << known.feature_bits
+    weights = np.zeros((table_rows, WIDTH), np.float32)
+    shared_words = context.broadcast((known, RepeatedWords(counts, known.distinct)))
     schema = "block int, seen binary, change binary"
     block_rows = 256
 
@@ -237,9 +331,9 @@ def train(docs: DataFrame, counts: DataFrame, known: Vocabulary) -> np.ndarray:
         sums: dict[int, list[np.ndarray]] = {}
         for batch in batches:
             for block, seen, change in zip(*[c.to_pylist() for c in batch.columns]):
-                held = sums.setdefault(block, [np.zeros(block_rows), np.zeros((block_rows, CLASSES))])
+                held = sums.setdefault(block, [np.zeros(block_rows), np.zeros((block_rows, WIDTH))])
                 held[0] += np.frombuffer(seen)
-                held[1] += np.frombuffer(change, np.float32).reshape(block_rows, CLASSES)
+                held[1] += np.frombuffer(change, np.float32).reshape(block_rows, WIDTH)
         for block, (seen, change) in sums.items():
             yield pa.RecordBatch.from_pydict(
                 {"block": pa.array([block], pa.int32()), "seen": [seen.tobytes()], "change": [change.astype(np.float32).tobytes()]}
@@ -249,19 +343,24 @@ def train(docs: DataFrame, counts: DataFrame, known: Vocabulary) -> np.ndarray:
         shared = context.broadcast(weights)
 
         def learn(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            words = shared_words.value
+            words, repeated = shared_words.value
             numbers = Numbers((w, i) for i, w in enumerate(words.words))
-            local, prior = shared.value.copy(), words.class_prior()
-            memory, seen = np.zeros(FEATURE_ROWS, np.float32), np.zeros(FEATURE_ROWS)
-            rare = words.once / max(1.0, words.total - words.counts.sum())
+            local, priors = shared.value.copy(), words.priors()
+            memory, seen = np.zeros(table_rows, np.float32), np.zeros(table_rows)
             for batch in batches:
                 for _, group, codes, starts in numbered(batch, numbers):
                     classes = words.classes[codes]
                     tail = np.flatnonzero(codes >= HEAD_WORDS)
-                    classes[tail[(tail * 0.6180339887498949) % 1 < rare]] = RARE
-                    rows = feature_rows(codes, starts)
-                    seen += np.bincount(rows.ravel(), minlength=FEATURE_ROWS)
-                    gradient_steps(local, prior, memory, rows, classes)
+                    classes[tail[~repeated.has(words_at(group, starts, tail))]] = RARE
+                    keys = feature_keys(codes, starts)
+                    inner = np.flatnonzero((classes >= OWN_CLASSES) & (classes != RARE))
+                    by_class, by_slot = class_rows(keys, words.feature_bits), slot_rows(keys[inner], classes[inner], words.feature_bits)
+                    for rows, groups, targets in (
+                        (by_class, np.zeros(len(codes), np.int64), classes),
+                        (by_slot, 1 + classes[inner] - OWN_CLASSES, words.slots[codes[inner]]),
+                    ):
+                        seen += np.bincount(rows.ravel(), minlength=table_rows)
+                        gradient_steps(local, priors, memory, rows, groups, targets)
             yield from blocks(seen, (local - shared.value) * seen[:, None])
 
         texts = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == part).select(F.col("text").cast("binary").alias("text"))
@@ -270,7 +369,7 @@ def train(docs: DataFrame, counts: DataFrame, known: Vocabulary) -> np.ndarray:
         for row in changes.collect():
             seen = np.maximum(np.frombuffer(row.seen), 1)
             span = slice(row.block * block_rows, (row.block + 1) * block_rows)
-            weights[span] += (np.frombuffer(row.change, np.float32).reshape(block_rows, CLASSES) / seen[:, None]).astype(np.float32)
+            weights[span] += (np.frombuffer(row.change, np.float32).reshape(block_rows, WIDTH) / seen[:, None]).astype(np.float32)
     return weights.clip(-LARGEST_WEIGHT, LARGEST_WEIGHT)
 
 
@@ -285,27 +384,34 @@ def score(docs: DataFrame, counts: DataFrame, known: Vocabulary, weights: np.nda
     def partly(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, table = shared.value
         numbers = Numbers((w, i) for i, w in enumerate(words.words))
-        factors, prior = np.exp(table), np.exp(words.class_prior())
-        head_base = np.zeros(HEAD_WORDS + ENDINGS)
+        factors, priors = np.exp(table), np.exp(words.priors())
+        head_base = np.zeros(HEAD_WORDS + TAIL_NUMBERS)
         head_base[: len(words.words)] = np.log10(words.counts + 0.5)
         floor = np.log10(words.total + 0.5 * (words.distinct + 1))
-        ending_share = np.log10(np.maximum(words.ending_mass, 1))
+        tail_mass = np.log10(np.maximum(words.slot_mass[:, OWN_SLOTS:].ravel(), 1))
         for batch in batches:
             ids, keys = batch.column("doc_id"), batch.column("text_key").to_numpy()
             for first, group, codes, starts in numbered(batch, numbers):
-                rows = feature_rows(codes, starts)
+                features, classes = feature_keys(codes, starts), words.classes[codes]
+                rows = class_rows(features, words.feature_bits)
                 chosen, rare = np.empty(len(codes)), np.empty(len(codes))
                 for at in range(0, len(codes), STEP_TOKENS):
                     part = slice(at, at + STEP_TOKENS)
-                    chosen[part], rare[part] = multiplied_shares(factors, prior, rows[part], words.classes[codes[part]])
+                    chosen[part], rare[part] = log_shares(factors, priors[0], rows[part], classes[part], RARE)
+                inner = np.flatnonzero(classes >= OWN_CLASSES)
+                rows = slot_rows(features[inner], classes[inner], words.feature_bits)
+                for at in range(0, len(inner), STEP_TOKENS):
+                    part = slice(at, at + STEP_TOKENS)
+                    prior = priors.take(1 + classes[inner[part]] - OWN_CLASSES, axis=0)
+                    chosen[inner[part]] += log_shares(factors, prior, rows[part], words.slots[codes[inner[part]]])[0]
                 in_head = codes < HEAD_WORDS
                 lengths = np.diff(np.append(starts, len(codes)))
                 sums = lambda values: np.add.reduceat(np.where(in_head, values, 0.0), starts)
                 tail = np.flatnonzero(~in_head)
                 owner = np.repeat(np.arange(len(group)), lengths)
-                tail_words = [group[o][t] for o, t in zip(owner[tail].tolist(), (tail - starts[owner[tail]]).tolist())]
+                tail_words = words_at(group, starts, tail)
                 word_keys = np.fromiter((xxhash.xxh64_intdigest(w, HASH_SEED) for w in tail_words), np.uint64, len(tail)).view(np.int64)
-                in_ending = chosen[tail] - ending_share[codes[tail] - HEAD_WORDS]
+                in_ending = chosen[tail] - tail_mass[codes[tail] - HEAD_WORDS]
                 row = first + np.concatenate([np.arange(len(group)), owner[tail]])
                 whole, each = np.ones(len(group), np.int32), np.zeros(len(tail), np.int32)
                 yield pa.RecordBatch.from_arrays(

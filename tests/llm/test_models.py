@@ -88,17 +88,79 @@ def test_scores_add_up_and_beat_single_words(spark):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
-def test_class_probabilities_sum_to_one():
+def test_shares_sum_to_one_and_match_their_logarithms():
     rng = np.random.default_rng(1)
-    weights = rng.normal(size=(maxent_lm.FEATURE_ROWS, maxent_lm.CLASSES)).astype(np.float32)
-    rows = maxent_lm.feature_rows(np.arange(50), np.array([0, 20]))
-    prior, wanted = np.zeros(maxent_lm.CLASSES, np.float32), np.arange(50)
-    shares = maxent_lm.class_shares(weights, prior, rows)
-    assert np.allclose(shares.sum(axis=1), 1, atol=1e-5)
-    chosen, rare = maxent_lm.multiplied_shares(np.exp(weights), np.exp(prior), rows, wanted)
-    assert np.allclose(chosen, np.log10(shares[wanted, wanted]), atol=1e-4)
-    assert np.allclose(rare, np.log10(shares[:, maxent_lm.RARE]), atol=1e-4)
-    assert (rows[0] == rows[20]).all()
+    bits = 6
+    weights = rng.normal(size=(2 << bits, maxent_lm.WIDTH)).astype(np.float32)
+    keys, wanted = maxent_lm.feature_keys(np.arange(50), np.array([0, 20])), np.arange(50)
+    classes = rng.integers(0, maxent_lm.CLASSES, 50)
+    prior = rng.normal(size=(50, maxent_lm.WIDTH)).astype(np.float32)
+    for rows in (maxent_lm.class_rows(keys, bits), maxent_lm.slot_rows(keys, classes, bits)):
+        found = maxent_lm.shares(weights, prior, rows)
+        assert np.allclose(found.sum(axis=1), 1, atol=1e-5)
+        chosen, rare = maxent_lm.log_shares(np.exp(weights), np.exp(prior), rows, wanted, maxent_lm.RARE)
+        assert np.allclose(chosen, np.log10(found[wanted, wanted]), atol=1e-4)
+        assert np.allclose(rare, np.log10(found[:, maxent_lm.RARE]), atol=1e-4)
+    assert (keys[0] == keys[20]).all()
+
+
+def learned(spark, texts: list[str]):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    counts = maxent_lm.count_words(docs).checkpoint()
+    known = maxent_lm.vocabulary(counts)
+    return counts, known, maxent_lm.train(docs, counts, known)
+
+
+def test_probabilities_of_all_words_sum_to_one(spark):
+    counts, known, weights = learned(spark, [text for _, text, _ in invented(150, seed=6)])
+    words = [bytes(r.word) for r in counts.where("n > 1").collect()]
+    numbers = maxent_lm.Numbers((w, i) for i, w in enumerate(known.words))
+    codes = np.array([numbers[w] for w in words])
+    assert (codes < maxent_lm.HEAD_WORDS).all()
+    # The same two words before every word: class times slot times share, over all words and the class of rare ones.
+    keys = np.repeat(maxent_lm.feature_keys(np.array([numbers[words[0]], numbers[words[1]], 0]), np.array([0]))[2:], len(words), axis=0)
+    priors, classes = known.priors(), known.classes[codes]
+    by_class = maxent_lm.shares(weights, priors[0], maxent_lm.class_rows(keys, known.feature_bits))
+    chosen = by_class[np.arange(len(words)), classes] * 10 ** known.share[codes]
+    inner = np.flatnonzero(classes >= maxent_lm.OWN_CLASSES)
+    slots = maxent_lm.shares(weights, priors[1 + classes[inner] - maxent_lm.OWN_CLASSES], maxent_lm.slot_rows(keys[inner], classes[inner], known.feature_bits))
+    empty = {(c, s) for c in range(maxent_lm.ENDINGS) for s in np.flatnonzero(known.slot_mass[c] == 0).tolist()}
+    chosen[inner] *= slots[np.arange(len(inner)), known.slots[codes[inner]]]
+    # What is missing lies on slots and classes that no word has.
+    assert 0.9 < chosen.sum() + by_class[0, maxent_lm.RARE] <= 1 + 1e-4 and empty
+
+
+def test_context_separates_words_of_one_class(spark):
+    """Words with one ending share a class; only the word before tells which of them follows."""
+    rng = random.Random(9)
+    fillers = ["".join(rng.choices("bcdfgklm", k=5)) for _ in range(40)]
+    pairs = {"red": "barnow", "blue": "kitow"}
+    texts = []
+    for _ in range(400):
+        words = rng.choices(fillers, k=30)
+        colour = rng.choice(list(pairs))
+        words[7:9] = [colour, pairs[colour]]
+        texts.append(" ".join(words))
+    counts, known, weights = learned(spark, texts)
+    numbers = {w: i for i, w in enumerate(known.words)}
+    first, second = (numbers[w.encode()] for w in pairs.values())
+    assert known.classes[first] == known.classes[second] and known.slots[first] != known.slots[second]
+    asked = ["x red barnow", "x red kitow", "x blue kitow", "x blue barnow"]
+    docs = spark.createDataFrame(list(enumerate(asked)), "doc_id bigint, text string")
+    right, wrong, right_too, wrong_too = (r.score for r in maxent_lm.score(docs, counts, known, weights).orderBy("doc_id").collect())
+    assert right > wrong + 0.5 and right_too > wrong_too + 0.5
+
+
+def test_words_seen_once_are_told_by_their_counts(spark):
+    counts = spark.createDataFrame([(f"w{i}".encode(), 1 + i % 2) for i in range(20_000)], "word binary, n bigint")
+    repeated = maxent_lm.RepeatedWords(counts, 20_000)
+    found = repeated.has([f"w{i}".encode() for i in range(20_000)])
+    assert found[1::2].all() and found[::2].mean() < 0.1
+
+
+def test_feature_table_grows_with_the_words():
+    sizes = [maxent_lm.Vocabulary([], np.zeros(0), 0, n, 0, 0, np.zeros((maxent_lm.ENDINGS, maxent_lm.SHARED_SLOTS))).feature_bits for n in (0, 10**6, 4 * 10**6, 10**9)]
+    assert sizes == [14, 14, 16, 18]
 
 
 def test_odd_rows_get_one_score_each(spark, odd_docs, no_docs, tmp_path):
