@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from civicspark.llm import chat_windows, decontaminate, language_id, mixing, url_rules
+from civicspark.llm.words import plain_words
 
 ITEM = "seven green bottles were standing on the garden wall while two small birds sang about the rain"
 
@@ -158,3 +160,32 @@ def test_an_answer_never_opens_a_window_without_its_question(spark):
     for w in chat_windows.format_windows(table, budget=100, history=10).collect():
         roles = [part.split("\n")[0] for part in w.formatted.split("<|im_start|>")[1:]]
         assert all(i and roles[i - 1] == "user" for i, role in enumerate(roles) if role == "assistant")
+
+
+def test_topics_follow_all_words_of_a_text(spark):
+    # Made-up vocabularies, one per topic; no single word is frequent.
+    rng = random.Random(7)
+    letters = ["abcde", "fghij", "klmno"]
+    words = [["".join(rng.choices(x, k=7)) for _ in range(80)] for x in letters]
+    texts = [(i % 3, " ".join(rng.sample(words[i % 3], 40) + rng.sample(words[(i + 1) % 3], 10))) for i in range(300)]
+    model = mixing.find_topics([t for _, t in texts[:150]], topics=3)
+    found = {(true, model.topic(plain_words(text))) for true, text in texts[150:]}
+    assert len(found) == 3 and len({topic for _, topic in found}) == 3
+
+
+def test_document_draws_meet_the_tempered_shares(spark):
+    """Expected tokens per source follow the targets, checked by adding up single documents."""
+    rng = random.Random(10)
+    sizes = {"big": 900, "mid": 90, "small": 30}
+    rows = [(f"{s}{i}", " ".join(["word"] * rng.randint(5, 40)), s, rng.choice("xy"), rng.choice("tu")) for s, n in sizes.items() for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, source string, lang string, subject string")
+    drawn = mixing.draw(docs, topic_col="subject").collect()
+    tokens, expected = Counter(), Counter()
+    for r in drawn:
+        tokens[r.source] += len(r.text.split())
+        expected[r.source] += r.rate * len(r.text.split())
+        assert r.cell.topic == r.subject and r.draws in (int(r.rate), int(r.rate) + 1)
+    target = {s: n**mixing.TEMPERING for s, n in tokens.items()}
+    for source in sizes:
+        assert abs(expected[source] / sum(expected.values()) - target[source] / sum(target.values())) < 1e-3
+    assert abs(sum(expected.values()) - sum(tokens.values())) < 1e-3 * sum(tokens.values())
