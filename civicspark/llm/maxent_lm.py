@@ -4,8 +4,7 @@ A word's probability is that of its class given the context, times that of its s
 context and the class. Classes are the most frequent words (one each), all others by their last two bytes, and
 one class for words seen once or never. In a class of the second kind the most frequent words have a slot each;
 the others share slots by their first bytes, and split a slot by their counts. Both softmaxes add up hashed
-features of the context: the word before, the two words before it as skip features, and the last two words
-together. The table of features grows with the number of distinct words, up to ``MOST_FEATURE_BITS``.
+features of the context: the word before, the one before it as a skip feature, and both together. The table of features grows with the number of distinct words, up to ``MOST_FEATURE_BITS``.
 
 Training is one pass over all training texts in ``ROUNDS`` parts. In each, every task runs gradient
 steps on its own texts from the common weights, and the changes are averaged per feature, weighted by
@@ -38,21 +37,22 @@ RARE = OWN_CLASSES + ENDINGS
 CLASSES = RARE + 1
 HEAD_WORDS = 1 << 17
 # Slots of words with one of their own, and slots that the other words of a class share.
-OWN_SLOTS, SHARED_SLOTS = 48, 16
-WIDTH = CLASSES
+OWN_SLOTS, SHARED_SLOTS = 24, 8
+SLOTS = OWN_SLOTS + SHARED_SLOTS
 WORDS_PER_FEATURE_ROW = 64
-FEWEST_FEATURE_BITS, MOST_FEATURE_BITS = 14, 18
+FEWEST_FEATURE_BITS, MOST_FEATURE_BITS = 14, 16
 FILTER_BITS_PER_WORD, MOST_FILTER_BYTES, FILTER_BLOCK = 12, 1 << 24, 1 << 16
 ROUNDS = 2
 STEP_TOKENS = 4096
+# Every task of a training round sends its own table of weights, so it learns from several input splits.
+SPLITS_PER_TASK = 3
 SHORT_RUN = 16
 LEARNING_RATE = 0.3
 COUNTED_WORDS = 400_000
 END = b""
 HASH_SEED = 42
-# Four exponentials of such weights and a prior stay within single precision.
+# Exponentials of such weights and a prior stay within single precision when multiplied.
 LARGEST_WEIGHT = 12.0
-CONTEXT = 3
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -98,7 +98,7 @@ class Vocabulary:
         known = len(self.words)
         self.classes = np.concatenate([np.zeros(HEAD_WORDS, np.int64), OWN_CLASSES + np.arange(TAIL_NUMBERS) // SHARED_SLOTS])
         self.slots = np.concatenate([np.full(HEAD_WORDS, -1), OWN_SLOTS + np.arange(TAIL_NUMBERS) % SHARED_SLOTS])
-        self.slot_mass = np.zeros((ENDINGS, WIDTH))
+        self.slot_mass = np.zeros((ENDINGS, SLOTS))
         self.slot_mass[:, OWN_SLOTS:] = self.shared_mass
         taken = [0] * ENDINGS
         for number, word in enumerate(self.words):
@@ -118,14 +118,14 @@ class Vocabulary:
         self.unseen = (self.once + 1) / (self.once + 2 * self.twice + 2)
         self.feature_bits = int(np.clip(np.ceil(np.log2(max(1, self.distinct / WORDS_PER_FEATURE_ROW))), FEWEST_FEATURE_BITS, MOST_FEATURE_BITS))
 
-    def priors(self) -> np.ndarray:
-        """Log shares without context: of the classes in the first row, then of the slots of each class by ending."""
-        counts = np.zeros((1 + ENDINGS, WIDTH))
-        counts[0, : min(OWN_CLASSES, len(self.words))] = self.counts[:OWN_CLASSES]
-        counts[0, OWN_CLASSES:RARE] = self.slot_mass.sum(axis=1)
-        counts[0, RARE] = self.once
-        counts[1:] = self.slot_mass
-        return np.log((counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True)).astype(np.float32)
+    def priors(self) -> tuple[np.ndarray, np.ndarray]:
+        """Log shares without context: of the classes, and of the slots of each class by ending."""
+        counts = np.zeros(CLASSES)
+        counts[: min(OWN_CLASSES, len(self.words))] = self.counts[:OWN_CLASSES]
+        counts[OWN_CLASSES:RARE] = self.slot_mass.sum(axis=1)
+        counts[RARE] = self.once
+        by_class, by_slot = counts + 0.5, self.slot_mass + 0.5
+        return np.log(by_class / by_class.sum()).astype(np.float32), np.log(by_slot / by_slot.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -199,25 +199,30 @@ class RepeatedWords:
 
 
 def feature_keys(numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Hashes of the features that are active at each token, shape (tokens, 4)."""
-    before = [numbers + 2]
-    for back in range(1, CONTEXT + 1):
-        shifted = np.concatenate([np.ones(1, np.int64), before[-1][:-1]])
-        shifted[starts] = 1
-        before.append(shifted)
-    keys = [b * (2 * i + 1) + (i << 40) for i, b in enumerate(before[1:])] + [before[1] * 1_000_003 + before[2] + (9 << 40)]
+    """Hashes of the features that are active at each token, shape (tokens, 3)."""
+    last = np.concatenate([np.ones(1, np.int64), numbers[:-1] + 2])
+    last[starts] = 1
+    skipped = np.concatenate([np.ones(1, np.int64), last[:-1]])
+    skipped[starts] = 1
+    keys = [last, skipped * 3 + (1 << 40), last * 1_000_003 + skipped + (9 << 40)]
     return np.stack(keys, axis=1).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def class_rows(keys: np.ndarray, bits: int) -> np.ndarray:
-    """Rows of the weight table for classes: its first half."""
+    """Rows of the classes' weights."""
     return (keys >> np.uint64(64 - bits)).view(np.int64)
 
 
 def slot_rows(keys: np.ndarray, classes: np.ndarray, bits: int) -> np.ndarray:
-    """Rows of the weight table for slots, which depend on the class too: its second half."""
+    """Rows of the slots' weights, which depend on the class too."""
     mixed = (keys ^ (classes.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))[:, None]) * np.uint64(0xBF58476D1CE4E5B9)
-    return (mixed >> np.uint64(64 - bits)).view(np.int64) + (1 << bits)
+    return (mixed >> np.uint64(64 - bits)).view(np.int64)
+
+
+def split_table(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weights of classes, then those of slots, as views of the table that tasks exchange."""
+    rows = len(table) * SLOTS // (CLASSES + SLOTS)
+    return table[: rows * CLASSES // SLOTS].reshape(rows, CLASSES), table[rows * CLASSES // SLOTS :]
 
 
 def shares(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -228,7 +233,7 @@ def shares(weights: np.ndarray, prior: np.ndarray, rows: np.ndarray) -> np.ndarr
     odds += prior
     odds -= odds.max(axis=1, keepdims=True)
     np.exp(odds, out=odds)
-    odds *= (1 / (odds @ np.ones(WIDTH, np.float32)))[:, None]
+    odds *= (1 / (odds @ np.ones(odds.shape[1], np.float32)))[:, None]
     return odds
 
 
@@ -241,7 +246,7 @@ def log_shares(factors: np.ndarray, prior: np.ndarray, rows: np.ndarray, *wanted
     for column in range(1, rows.shape[1]):
         odds *= factors.take(rows[:, column], axis=0)
     odds *= prior
-    total = np.log10(odds @ np.ones(WIDTH, np.float32))
+    total = np.log10(odds @ np.ones(odds.shape[1], np.float32))
     return [np.log10(odds[np.arange(len(odds)), column]) - total for column in wanted]
 
 
@@ -269,11 +274,14 @@ def grouped(values: np.ndarray) -> np.ndarray:
     return order[np.argsort((values[order] >> 16).astype(np.uint16), kind="stable")]
 
 
-def gradient_steps(weights: np.ndarray, priors: np.ndarray, memory: np.ndarray, rows: np.ndarray, groups: np.ndarray, targets: np.ndarray) -> None:
-    """Adaptive gradient steps over tokens, in place, ``STEP_TOKENS`` at a time; ``groups`` are their rows of ``priors``."""
+def gradient_steps(weights: np.ndarray, prior: np.ndarray, memory: np.ndarray, rows: np.ndarray, targets: np.ndarray, groups: np.ndarray | None = None) -> None:
+    """Adaptive gradient steps over tokens, in place, ``STEP_TOKENS`` at a time.
+
+    ``groups`` are the tokens' rows of ``prior`` if that isn't the same for all.
+    """
     for at in range(0, len(rows), STEP_TOKENS):
         part, target = rows[at : at + STEP_TOKENS], targets[at : at + STEP_TOKENS]
-        error = shares(weights, priors.take(groups[at : at + STEP_TOKENS], axis=0), part)
+        error = shares(weights, prior if groups is None else prior.take(groups[at : at + STEP_TOKENS], axis=0), part)
         error[np.arange(len(part)), target] -= 1
         flat = part.ravel()
         order = grouped(flat)
@@ -281,7 +289,7 @@ def gradient_steps(weights: np.ndarray, priors: np.ndarray, memory: np.ndarray,
         first = np.flatnonzero(np.append(True, in_order[1:] != in_order[:-1]))
         longest_first, slope = group_sums(error, order // part.shape[1], first)
         touched = in_order[first[longest_first]]
-        squares = memory.take(touched) + np.einsum("ij,ij->i", slope, slope) / WIDTH
+        squares = memory.take(touched) + np.einsum("ij,ij->i", slope, slope) / weights.shape[1]
         memory[touched] = squares
         slope *= (LEARNING_RATE / np.sqrt(squares + 1))[:, None]
         weights[touched] = weights.take(touched, axis=0) - slope
@@ -309,35 +317,30 @@ def words_at(group: list[list[bytes]], starts: np.ndarray, places: np.ndarray) -
 
 
 def train(docs: DataFrame, counts: DataFrame, known: Vocabulary) -> np.ndarray:
-    """Weights for classes and, below them, for slots, learned from all texts of ``docs``.
+    """Weights of all features (see ``split_table``), learned from all texts of ``docs``.
 
     ``counts`` tells words seen once, whose class stands for unknown words.
     """
     context = docs.sparkSession.sparkContext
-    table_rows = 2 << known.feature_bits
-    weights = np.zeros((table_rows, WIDTH), np.float32)
+    table_rows = (CLASSES + SLOTS) // SLOTS << known.feature_bits
+    weights = np.zeros((table_rows, SLOTS), np.float32)
     shared_words = context.broadcast((known, RepeatedWords(counts, known.distinct)))
     schema = "block int, seen binary, change binary"
     block_rows = 256
 
-    def blocks(seen: np.ndarray, change: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for block in np.flatnonzero(seen.reshape(-1, block_rows).any(axis=1)).tolist():
-            part = slice(block * block_rows, (block + 1) * block_rows)
-            yield pa.RecordBatch.from_pydict(
-                {"block": pa.array([block], pa.int32()), "seen": [seen[part].tobytes()], "change": [change[part].astype(np.float32).tobytes()]}
-            )
-
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Mean change of each feature over the tasks, weighted by how often they met it."""
         sums: dict[int, list[np.ndarray]] = {}
         for batch in batches:
-            for block, seen, change in zip(*[c.to_pylist() for c in batch.columns]):
-                held = sums.setdefault(block, [np.zeros(block_rows), np.zeros((block_rows, WIDTH))])
-                held[0] += np.frombuffer(seen)
-                held[1] += np.frombuffer(change, np.float32).reshape(block_rows, WIDTH)
+            for row in range(batch.num_rows):
+                block, seen, change = (column[row].as_py() for column in batch.columns)
+                times = np.frombuffer(seen, np.float32)
+                held = sums.setdefault(block, [np.zeros(block_rows), np.zeros((block_rows, SLOTS))])
+                held[0] += times
+                held[1] += np.frombuffer(change, np.float16).reshape(block_rows, SLOTS) * times[:, None]
         for block, (seen, change) in sums.items():
-            yield pa.RecordBatch.from_pydict(
-                {"block": pa.array([block], pa.int32()), "seen": [seen.tobytes()], "change": [change.astype(np.float32).tobytes()]}
-            )
+            mean = (change / np.maximum(seen, 1)[:, None]).astype(np.float16)
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "seen": [b""], "change": [mean.tobytes()]})
 
     for part in range(ROUNDS):
         shared = context.broadcast(weights)
@@ -345,8 +348,9 @@ def train(docs: DataFrame, counts: DataFrame, known: Vocabulary) -> np.ndarray:
         def learn(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             words, repeated = shared_words.value
             numbers = Numbers((w, i) for i, w in enumerate(words.words))
-            local, priors = shared.value.copy(), words.priors()
-            memory, seen = np.zeros(table_rows, np.float32), np.zeros(table_rows)
+            local, (class_prior, slot_priors) = shared.value.copy(), words.priors()
+            of_classes, of_slots = split_table(local)
+            seen, memory = [[np.zeros(len(table), np.float32) for table in (of_classes, of_slots)] for _ in range(2)]
             for batch in batches:
                 for _, group, codes, starts in numbered(batch, numbers):
                     classes = words.classes[codes]
@@ -354,22 +358,23 @@ def train(docs: DataFrame, counts: DataFrame, known: Vocabulary) -> np.ndarray:
                     classes[tail[~repeated.has(words_at(group, starts, tail))]] = RARE
                     keys = feature_keys(codes, starts)
                     inner = np.flatnonzero((classes >= OWN_CLASSES) & (classes != RARE))
-                    by_class, by_slot = class_rows(keys, words.feature_bits), slot_rows(keys[inner], classes[inner], words.feature_bits)
-                    for rows, groups, targets in (
-                        (by_class, np.zeros(len(codes), np.int64), classes),
-                        (by_slot, 1 + classes[inner] - OWN_CLASSES, words.slots[codes[inner]]),
-                    ):
-                        seen += np.bincount(rows.ravel(), minlength=table_rows)
-                        gradient_steps(local, priors, memory, rows, groups, targets)
-            yield from blocks(seen, (local - shared.value) * seen[:, None])
+                    rows = class_rows(keys, words.feature_bits)
+                    seen[0] += np.bincount(rows.ravel(), minlength=len(of_classes))
+                    gradient_steps(of_classes, class_prior, memory[0], rows, classes)
+                    rows = slot_rows(keys[inner], classes[inner], words.feature_bits)
+                    seen[1] += np.bincount(rows.ravel(), minlength=len(of_slots))
+                    gradient_steps(of_slots, slot_priors, memory[1], rows, words.slots[codes[inner]], classes[inner] - OWN_CLASSES)
+            times, change = np.concatenate([np.repeat(seen[0], CLASSES // SLOTS), seen[1]]), (local - shared.value).astype(np.float16)
+            for block in np.flatnonzero(times.reshape(-1, block_rows).any(axis=1)).tolist():
+                part = slice(block * block_rows, (block + 1) * block_rows)
+                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "seen": [times[part].tobytes()], "change": [change[part].tobytes()]})
 
         texts = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == part).select(F.col("text").cast("binary").alias("text"))
+        texts = texts.coalesce(1 + texts.rdd.getNumPartitions() // SPLITS_PER_TASK)
         changes = texts.mapInArrow(learn, schema).repartition("block").mapInArrow(add_up, schema)
         weights = weights.copy()
         for row in changes.collect():
-            seen = np.maximum(np.frombuffer(row.seen), 1)
-            span = slice(row.block * block_rows, (row.block + 1) * block_rows)
-            weights[span] += (np.frombuffer(row.change, np.float32).reshape(block_rows, WIDTH) / seen[:, None]).astype(np.float32)
+            weights[row.block * block_rows : (row.block + 1) * block_rows] += np.frombuffer(row.change, np.float16).reshape(block_rows, SLOTS)
     return weights.clip(-LARGEST_WEIGHT, LARGEST_WEIGHT)
 
 
@@ -384,7 +389,7 @@ def score(docs: DataFrame, counts: DataFrame, known: Vocabulary, weights: np.nda
     def partly(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, table = shared.value
         numbers = Numbers((w, i) for i, w in enumerate(words.words))
-        factors, priors = np.exp(table), np.exp(words.priors())
+        (of_classes, of_slots), (class_prior, slot_priors) = split_table(np.exp(table)), map(np.exp, words.priors())
         head_base = np.zeros(HEAD_WORDS + TAIL_NUMBERS)
         head_base[: len(words.words)] = np.log10(words.counts + 0.5)
         floor = np.log10(words.total + 0.5 * (words.distinct + 1))
@@ -397,13 +402,13 @@ def score(docs: DataFrame, counts: DataFrame, known: Vocabulary, weights: np.nda
                 chosen, rare = np.empty(len(codes)), np.empty(len(codes))
                 for at in range(0, len(codes), STEP_TOKENS):
                     part = slice(at, at + STEP_TOKENS)
-                    chosen[part], rare[part] = log_shares(factors, priors[0], rows[part], classes[part], RARE)
+                    chosen[part], rare[part] = log_shares(of_classes, class_prior, rows[part], classes[part], RARE)
                 inner = np.flatnonzero(classes >= OWN_CLASSES)
                 rows = slot_rows(features[inner], classes[inner], words.feature_bits)
                 for at in range(0, len(inner), STEP_TOKENS):
                     part = slice(at, at + STEP_TOKENS)
-                    prior = priors.take(1 + classes[inner[part]] - OWN_CLASSES, axis=0)
-                    chosen[inner[part]] += log_shares(factors, prior, rows[part], words.slots[codes[inner[part]]])[0]
+                    prior = slot_priors.take(classes[inner[part]] - OWN_CLASSES, axis=0)
+                    chosen[inner[part]] += log_shares(of_slots, prior, rows[part], words.slots[codes[inner[part]]])[0]
                 in_head = codes < HEAD_WORDS
                 lengths = np.diff(np.append(starts, len(codes)))
                 sums = lambda values: np.add.reduceat(np.where(in_head, values, 0.0), starts)

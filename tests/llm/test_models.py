@@ -91,16 +91,17 @@ def test_scores_add_up_and_beat_single_words(spark):
 def test_shares_sum_to_one_and_match_their_logarithms():
     rng = np.random.default_rng(1)
     bits = 6
-    weights = rng.normal(size=(2 << bits, maxent_lm.WIDTH)).astype(np.float32)
-    keys, wanted = maxent_lm.feature_keys(np.arange(50), np.array([0, 20])), np.arange(50)
-    classes = rng.integers(0, maxent_lm.CLASSES, 50)
-    prior = rng.normal(size=(50, maxent_lm.WIDTH)).astype(np.float32)
-    for rows in (maxent_lm.class_rows(keys, bits), maxent_lm.slot_rows(keys, classes, bits)):
+    tables = maxent_lm.split_table(rng.normal(size=(3 << bits, maxent_lm.SLOTS)).astype(np.float32))
+    assert [t.shape for t in tables] == [(1 << bits, maxent_lm.CLASSES), (1 << bits, maxent_lm.SLOTS)]
+    keys, classes = maxent_lm.feature_keys(np.arange(50), np.array([0, 20])), rng.integers(0, maxent_lm.CLASSES, 50)
+    for weights, rows in zip(tables, (maxent_lm.class_rows(keys, bits), maxent_lm.slot_rows(keys, classes, bits))):
+        width = weights.shape[1]
+        prior, wanted = rng.normal(size=(50, width)).astype(np.float32), np.arange(50) % width
         found = maxent_lm.shares(weights, prior, rows)
         assert np.allclose(found.sum(axis=1), 1, atol=1e-5)
-        chosen, rare = maxent_lm.log_shares(np.exp(weights), np.exp(prior), rows, wanted, maxent_lm.RARE)
-        assert np.allclose(chosen, np.log10(found[wanted, wanted]), atol=1e-4)
-        assert np.allclose(rare, np.log10(found[:, maxent_lm.RARE]), atol=1e-4)
+        chosen, rare = maxent_lm.log_shares(np.exp(weights), np.exp(prior), rows, wanted, width - 1)
+        assert np.allclose(chosen, np.log10(found[np.arange(50), wanted]), atol=1e-4)
+        assert np.allclose(rare, np.log10(found[:, width - 1]), atol=1e-4)
     assert (keys[0] == keys[20]).all()
 
 
@@ -119,11 +120,12 @@ def test_probabilities_of_all_words_sum_to_one(spark):
     assert (codes < maxent_lm.HEAD_WORDS).all()
     # The same two words before every word: class times slot times share, over all words and the class of rare ones.
     keys = np.repeat(maxent_lm.feature_keys(np.array([numbers[words[0]], numbers[words[1]], 0]), np.array([0]))[2:], len(words), axis=0)
-    priors, classes = known.priors(), known.classes[codes]
-    by_class = maxent_lm.shares(weights, priors[0], maxent_lm.class_rows(keys, known.feature_bits))
+    (of_classes, of_slots), (class_prior, slot_priors) = maxent_lm.split_table(weights), known.priors()
+    classes = known.classes[codes]
+    by_class = maxent_lm.shares(of_classes, class_prior, maxent_lm.class_rows(keys, known.feature_bits))
     chosen = by_class[np.arange(len(words)), classes] * 10 ** known.share[codes]
     inner = np.flatnonzero(classes >= maxent_lm.OWN_CLASSES)
-    slots = maxent_lm.shares(weights, priors[1 + classes[inner] - maxent_lm.OWN_CLASSES], maxent_lm.slot_rows(keys[inner], classes[inner], known.feature_bits))
+    slots = maxent_lm.shares(of_slots, slot_priors[classes[inner] - maxent_lm.OWN_CLASSES], maxent_lm.slot_rows(keys[inner], classes[inner], known.feature_bits))
     empty = {(c, s) for c in range(maxent_lm.ENDINGS) for s in np.flatnonzero(known.slot_mass[c] == 0).tolist()}
     chosen[inner] *= slots[np.arange(len(inner)), known.slots[codes[inner]]]
     # What is missing lies on slots and classes that no word has.
@@ -160,7 +162,7 @@ def test_words_seen_once_are_told_by_their_counts(spark):
 
 def test_feature_table_grows_with_the_words():
     sizes = [maxent_lm.Vocabulary([], np.zeros(0), 0, n, 0, 0, np.zeros((maxent_lm.ENDINGS, maxent_lm.SHARED_SLOTS))).feature_bits for n in (0, 10**6, 4 * 10**6, 10**9)]
-    assert sizes == [14, 14, 16, 18]
+    assert sizes == [14, 14, 16, 16]
 
 
 def test_odd_rows_get_one_score_each(spark, odd_docs, no_docs, tmp_path):
