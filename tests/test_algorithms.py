@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from civicspark.operators import graph, intervals, rollcalls
-from civicspark.plans import bill_tables, ingest
+from civicspark.plans import bill_tables, ingest, raw_table
 from civicspark.plans.similarity import similar_pairs, title_words
 from frames import rows_of
 
@@ -151,7 +151,11 @@ def test_second_load_numbers_only_what_is_new(spark, sf, tmp_path):
         files.write.mode("overwrite").parquet(f"{tmp_path}/bill_files.parquet")
         return {(r.raw_file[-5], r.raw_data): r.raw_id for r in ingest.ingest_bill_files(spark, str(tmp_path)).collect()}
 
-    first = load({"a": "<b>1</b>", "b": "<b>2</b>"})
-    again = load({"a": "<b>1</b>", "b": "<b>3</b>", "c": "<b>4</b>"})
+    spark.conf.set(raw_table.KEEP_CONF, "true")
+    try:
+        first = load({"a": "<b>1</b>", "b": "<b>2</b>"})
+        again = load({"a": "<b>1</b>", "b": "<b>3</b>", "c": "<b>4</b>"})
+    finally:
+        spark.conf.unset(raw_table.KEEP_CONF)
     assert again["a", '{"b": "1"}'] == first["a", '{"b": "1"}']
     assert sorted(again.values())[1:] == [max(first.values()) + 1, max(first.values()) + 2]
