@@ -133,6 +133,7 @@ BILL_FACTS = T.StructType(
         T.StructField("committee_ids", T.ArrayType(T.StringType())),
         T.StructField("mentions", T.ArrayType(MENTION)),
         T.StructField("title", T.StringType()),
+        T.StructField("stage", T.StringType()),
     ]
 )
 _BILL_FACTS_ARROW = pa.struct(
@@ -147,6 +148,7 @@ _BILL_FACTS_ARROW = pa.struct(
         ("committee_ids", pa.list_(pa.string())),
         ("mentions", pa.list_(pa.struct([("committee_id", pa.string()), ("name_json", pa.string())]))),
         ("title", pa.string()),
+        ("stage", pa.string()),
     ]
 )
 
@@ -161,6 +163,7 @@ _EMPTY_FACTS = {
     "committee_ids": [],
     "mentions": [],
     "title": None,
+    "stage": None,
 }
 
 
@@ -175,7 +178,8 @@ def bill_facts(doc: object) -> dict:
     * committee_ids: ``@committee-id`` on any child of any child of every action;
     * mentions: each ``committee-name`` object that is a child of a child of an action, with its
       id and its ``#text`` as JSON string text;
-    * title: text of the first ``official-title`` found.
+    * title: text of the first ``official-title`` found;
+    * stage: ``@bill-stage`` of the root element.
     """
     congress: list = []
     legis_num: list = []
@@ -201,6 +205,7 @@ def bill_facts(doc: object) -> dict:
                     if title is not None:
                         break
 
+    roots = [root for part in elements(doc) if isinstance(part, dict) for value in part.values() for root in elements(value)]
     action_dates: list = []
     for value in action_values:
         found = elements(value)
@@ -267,6 +272,7 @@ def bill_facts(doc: object) -> dict:
         "committee_ids": committee_ids,
         "mentions": mentions,
         "title": title,
+        "stage": next((stage for root in roots if (stage := _attr(root, "@bill-stage")) is not None), None),
     }
 
 

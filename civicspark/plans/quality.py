@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark.operators import quality
 from civicspark.plans.raw_table import raw_rows
-from civicspark.schemas import ENUMS, LENGTH_LIMITS
+from civicspark.schemas import ENUMS, KEYS, LENGTH_LIMITS, NOT_EMPTY, NOT_NULL
 from civicspark.sources.tables import read_table
 
 
@@ -29,23 +29,12 @@ def derive_congress_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null and repeated primary keys in every keyed table."""
-    def t(name: str) -> DataFrame:
-        return read_table(spark, tables_dir, name)
-
-    return _union(
-        [
-            quality.primary_key_violations(t("party"), "party", ["party_id"]),
-            quality.primary_key_violations(t("party_roster"), "party_roster", ["party_id", "bio_id", "start_at"]),
-            quality.primary_key_violations(
-                quality.derive_senate_keys(t("senate_list")), "senate_list", ["bio_sen_id"]
-            ),
-            quality.primary_key_violations(quality.derive_congress_keys(t("congress")), "congress", ["congress_id"]),
-            quality.primary_key_violations(
-                t("congress_roster"), "congress_roster", ["bio_id", "committee_id", "congress_id", "start_at"]
-            ),
-            quality.primary_key_violations(raw_rows(spark, tables_dir).select("raw_id"), "bill_raw", ["raw_id"]),
-        ]
-    )
+    keyed = {"senate_list": quality.derive_senate_keys, "congress": quality.derive_congress_keys}
+    tables = [
+        quality.primary_key_violations(keyed.get(table, lambda t: t)(read_table(spark, tables_dir, table)), table, key)
+        for table, key in KEYS.items()
+    ]
+    return _union([*tables, quality.primary_key_violations(raw_rows(spark, tables_dir).select("raw_id"), "bill_raw", ["raw_id"])])
 
 
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,31 +74,15 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def check_required(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Violations of the NOT NULL and non-empty rules, all rules of a table in one pass."""
-    def t(name: str) -> DataFrame:
-        return read_table(spark, tables_dir, name)
+def required_rules(table: str) -> list[tuple[str, str, Column]]:
+    """The NOT NULL and non-empty rules of a table as ``(column, rule, violated)``."""
+    nulls = [(c, "not_null", F.col(c).isNull()) for c in NOT_NULL[table]]
+    return nulls + [(c, "not_empty", F.col(c) == F.lit("")) for c in NOT_EMPTY.get(table, [])]
 
-    def nn(c: str):
-        return (c, "not_null", F.col(c).isNull())
 
-    return _union(
-        [
-            quality.rule_violations(
-                t("party"), "party", [nn("name"), ("name", "not_empty", F.col("name") == F.lit(""))]
-            ),
-            quality.rule_violations(t("party_roster"), "party_roster", [nn("party_id"), nn("bio_id"), nn("start_at")]),
-            quality.rule_violations(t("senate_list"), "senate_list", [nn("senate_id"), nn("start_at")]),
-            quality.rule_violations(
-                t("congress"), "congress", [nn("meeting_id"), nn("session_id"), nn("start_at"), nn("end_at")]
-            ),
-            quality.rule_violations(
-                t("congress_roster"),
-                "congress_roster",
-                [nn("bio_id"), nn("committee_id"), nn("congress_id"), nn("start_at")],
-            ),
-        ]
-    )
+def check_required(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations of the NOT NULL and non-empty rules, all rules of a table in one pass."""
+    return _union([quality.rule_violations(read_table(spark, tables_dir, table), table, required_rules(table)) for table in NOT_NULL])
 
 
 def check_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:

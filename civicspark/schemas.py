@@ -73,6 +73,23 @@ ENUMS = {
     "chamber": ["house", "senate"],
 }
 
+# Keys of the tables that users supply, and their columns that must not be null or empty.
+KEYS = {
+    "party": ["party_id"],
+    "party_roster": ["party_id", "bio_id", "start_at"],
+    "senate_list": ["bio_sen_id"],
+    "congress": ["congress_id"],
+    "congress_roster": ["bio_id", "committee_id", "congress_id", "start_at"],
+}
+NOT_NULL = {
+    "party": ["name"],
+    "party_roster": ["party_id", "bio_id", "start_at"],
+    "senate_list": ["senate_id", "start_at"],
+    "congress": ["meeting_id", "session_id", "start_at", "end_at"],
+    "congress_roster": ["bio_id", "committee_id", "congress_id", "start_at"],
+}
+NOT_EMPTY = {"party": ["name"]}
+
 # Column length limits (characters) of the schema: (table, column) -> limit.
 LENGTH_LIMITS = [
     ("party", "name", 256),

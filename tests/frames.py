@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
+
 
 def rows_of(df, columns=None):
     """Rows of a DataFrame as sorted tuples (nulls sort first) for order-free comparison."""
@@ -20,3 +22,13 @@ def duckdb_rows(sql: str, tables_dir: str, tables: list[str], columns: list[str]
     rel = con.execute(f"SELECT {', '.join(chr(34) + c + chr(34) for c in columns)} FROM ({sql})")
     data = [tuple(r) for r in rel.fetchall()]
     return sorted(data, key=lambda t: tuple((v is not None, v) for v in t))
+
+
+def table_rows(folder: str, table: str) -> list[dict]:
+    """The rows of an input table, read without Spark."""
+    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+
+
+def many(value) -> list:
+    """A value as the list of its elements; None is an element, too."""
+    return [x for v in value for x in many(v)] if isinstance(value, list) else [value]

@@ -10,21 +10,11 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
 from civicspark.functions.xmljson import parse_xml
 from civicspark.plans import bill_tables, bill_texts, members, quality, votes
-from frames import rows_of
-
-
-def rows(folder: str, table: str) -> list[dict]:
-    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
-
-
-def many(value) -> list:
-    """A value as the list of its elements; None is an element, too."""
-    return [x for v in value for x in many(v)] if isinstance(value, list) else [value]
+from frames import many, rows_of, table_rows as rows
 
 
 def text_of(value) -> str | None:
