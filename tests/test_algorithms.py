@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -99,6 +100,25 @@ def test_near_duplicate_titles_recall_and_exact_similarity(spark):
         assert abs(got[k] - v) < 1e-12
 
 
+def test_similar_titles_of_many_bills(spark):
+    draw = random.Random(5)
+    vocabulary = [f"word{i}" for i in range(400)]
+    titles = {}
+    for i in range(300):
+        words = draw.sample(vocabulary, draw.randint(8, 30))
+        titles[f"a{i}"] = words
+        titles[f"b{i}"] = draw.sample(words, len(words)) if i % 3 == 0 else [*words[: -(i % 4) or None], *draw.sample(vocabulary, i % 3)]
+    titles["empty"] = []
+    rows = [(doc_id, list(dict.fromkeys(words))) for doc_id, words in titles.items()]
+    found = {(r.doc_a, r.doc_b): r.similarity for r in similar_pairs(spark.createDataFrame(rows, "doc_id string, words array<string>")).collect()}
+    sets = {doc_id: set(words) for doc_id, words in rows if words}
+    truth = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in itertools.combinations(sorted(sets), 2)}
+    truth = {pair: similarity for pair, similarity in truth.items() if similarity >= 0.8}
+    assert len(truth) > 150 and set(found) <= set(truth) and len(found) >= 0.95 * len(truth)
+    assert all(abs(found[pair] - truth[pair]) < 1e-12 for pair in found)
+    assert similar_pairs(spark.createDataFrame([], "doc_id string, words array<string>")).count() == 0
+
+
 def test_tree_roots_of_long_chains_and_circles(spark):
     chain = [(f"n{i}", f"n{i - 1}" if i else None) for i in range(150)]
     nodes = spark.createDataFrame([*chain, ("a", "b"), ("b", "a"), ("c", "a"), ("d", "gone")], "id string, parent_id string")
