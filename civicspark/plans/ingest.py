@@ -101,13 +101,13 @@ def load_folder(raw: RawTable, folder: str) -> DataFrame:
     Returns ``path`` (below the folder), ``member`` (null for a file) and ``raw_data`` of every document accepted.
     Files too large for memory are set aside like unreadable ones.
     """
-    files = read_folder(raw.log.spark, folder, (".xml", ".zip"))
+    files, zips = read_folder(raw.log.spark, folder, (".xml",)), read_folder(raw.log.spark, folder, (".zip",))
     size = F.col("length") <= MAX_FILE_BYTES
     bills = converted_files(files.where(size)).select(
         F.lit(None).cast("string").alias("source"), F.col("path").alias("raw_file"), F.col("json").alias("raw_data"), F.col("error").alias("reason")
     )
-    archives = archived_documents(files.where(size & F.endswith("path", F.lit(".zip"))))
-    too_large = files.where(~size).select(
+    archives = archived_documents(zips.where(size))
+    too_large = files.unionByName(zips).where(~size).select(
         F.lit(None).cast("string").alias("source"), F.col("path").alias("raw_file"), F.lit(None).cast("string").alias("raw_data"), F.lit("too_large").alias("reason")
     )
     found = scratch_table(bills.unionByName(archives).unionByName(too_large), "folder-documents")
