@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicspark.functions.docwalk import _attr, _loads, element_text, elements
+from civicspark.functions.slices import in_slices
 
 
 def entries(doc: object) -> Iterator[tuple[str, object]]:
@@ -66,6 +67,7 @@ _ACTIONS_ARROW = pa.list_(pa.struct([("dates", pa.list_(pa.string())), ("text",
 
 
 @F.arrow_udf(ACTIONS)
+@in_slices
 def _actions_udf(docs: pa.Array) -> pa.Array:
     return pa.array([actions(_loads(text)) for text in docs.to_pylist()], _ACTIONS_ARROW)
 
@@ -80,6 +82,7 @@ def texts_col(col: str, keys: list[str]) -> Column:
     wanted = frozenset(keys)
 
     @F.arrow_udf("array<string>")
+    @in_slices
     def found(docs: pa.Array) -> pa.Array:
         return pa.array([texts_under(_loads(text), wanted) for text in docs.to_pylist()], pa.list_(pa.string()))
 

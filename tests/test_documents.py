@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
+
+from civicspark.functions import slices
 from civicspark.functions.docwalk import bill_facts, find_keys, find_keys_col, path_profile
-from civicspark.functions.xmljson import xml_to_json
+from civicspark.functions.xmljson import xml_to_json, xml_to_json_col
 
 
 def test_xml_convention():
@@ -78,3 +81,17 @@ def test_bill_facts_first_action_only_for_dates():
     assert f["congress"] == ["116th CONGRESS"] and f["legis_num"] == ["S. 5"]
     assert f["action_dates"] == ["20200105"]
     assert [(p["role"], p["id"]) for p in f["persons"]] == [("sponsor", "S101"), ("cosponsor", "A000001")]
+
+
+def test_long_batches_are_converted_in_slices(spark):
+    sizes = []
+
+    def upper(texts: pa.Array) -> pa.Array:
+        sizes.append(len(texts))
+        return pa.array([text.upper() for text in texts.to_pylist()])
+
+    texts = [f"a{n}" for n in range(10 * slices.SLICE_ROWS + 1)]
+    found = [text for part in slices.in_slices(upper)([pa.array(texts), pa.array([], pa.string())]) for text in part.to_pylist()]
+    assert found == [text.upper() for text in texts] and max(sizes) <= slices.SLICE_ROWS
+    rows = spark.createDataFrame([(n, f"<a>{n}</a>") for n in range(1_000)], "n int, xml string").coalesce(1)
+    assert all(r.json == f'{{"a": "{r.n}"}}' for r in rows.select("n", xml_to_json_col("xml")["json"].alias("json")).collect())
