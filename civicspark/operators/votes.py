@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.functions.xmljson import xml_to_json_col
-from civicspark.operators.rollcalls import _element_text, _good_get, classify_responses, latest
+from civicspark.operators.rollcalls import _element_text, _good_get, classify_responses
 
 ROLL_CALL = ["congress", "session", "vote_number"]
 MEMBER_FIELDS = {"lis_member_id": "senate_id", "party": "party", "state": "state", "vote_cast": "vote_cast"}
@@ -24,8 +24,10 @@ BLOCK_ROLL_CALLS = 512
 
 def newest_vote_documents(responses: DataFrame) -> DataFrame:
     """The newest well-formed copy of every roll call over all crawls: its key and ``json``."""
-    votes = _good_get(classify_responses(responses).where(F.col("kind") == "vote")).withColumn("c", xml_to_json_col("body"))
-    return latest(votes.where(F.col("c.error").isNull()).withColumn("json", F.col("c.json")), ROLL_CALL, ["json"])
+    votes = _good_get(classify_responses(responses).where(F.col("kind") == "vote")).withColumn("json", xml_to_json_col("body")["json"])
+    # Malformed copies count as older than all others; a filter before this would convert every document twice.
+    newest = F.max_by("json", F.struct(F.col("json").isNotNull(), "fetched_at", "fetch_id")).alias("json")
+    return votes.groupBy(*ROLL_CALL).agg(newest).where(F.col("json").isNotNull())
 
 
 def _listed(parent: Column, path: str) -> Column:
@@ -61,7 +63,7 @@ def party_unity(votes: DataFrame) -> DataFrame:
 
 def _blocks(votes: DataFrame) -> DataFrame:
     """Votes with the ``block`` of their roll call; a block has about ``BLOCK_ROLL_CALLS`` of one congress."""
-    calls = votes.select(*ROLL_CALL).distinct().count()
+    calls = votes.select(*ROLL_CALL).distinct().groupBy("congress").count().agg(F.max("count")).first()[0] or 0
     return votes.withColumn("block", F.pmod(F.xxhash64("session", "vote_number"), F.lit(1 + calls // BLOCK_ROLL_CALLS)))
 
 
