@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from civicspark.operators import graph, intervals, rollcalls
 from civicspark.plans import bill_tables, ingest, raw_table
-from civicspark.plans.similarity import similar_pairs, title_words
+from civicspark.plans.similarity import can_reach, similar_pairs, title_words, word_maps
 from frames import rows_of
 
 
@@ -179,3 +179,16 @@ def test_second_load_numbers_only_what_is_new(spark, sf, tmp_path):
         spark.conf.unset(raw_table.KEEP_CONF)
     assert again["a", '{"b": "1"}'] == first["a", '{"b": "1"}']
     assert sorted(again.values())[1:] == [max(first.values()) + 1, max(first.values()) + 2]
+
+
+def test_word_maps_rule_out_unlike_titles_only(spark):
+    draw = random.Random(3)
+    vocabulary = [f"word{i}" for i in range(60)]
+    sets = [draw.sample(vocabulary, draw.randint(10, 30)) for _ in range(60)]
+    sets += [words[1:] for words in sets]
+    df = spark.createDataFrame(list(enumerate(sets)), "id int, words array<string>")
+    mapped = df.select("id", F.size("words").alias("size"), word_maps(F.transform("words", lambda w: F.xxhash64(w))).alias("map"))
+    side = lambda name: mapped.select(*[F.col(c).alias(f"{c}_{name}") for c in mapped.columns])
+    kept = {(r.id_a, r.id_b) for r in side("a").join(side("b"), F.col("id_a") < F.col("id_b")).where(can_reach(0.8, "a", "b")).collect()}
+    alike = {(a, b) for a, b in itertools.combinations(range(len(sets)), 2) if len(set(sets[a]) & set(sets[b])) >= 0.8 * len(set(sets[a]) | set(sets[b]))}
+    assert len(alike) >= 60 and alike <= kept and len(kept) < 1.2 * len(alike)
