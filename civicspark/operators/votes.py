@@ -64,7 +64,7 @@ def party_unity(votes: DataFrame) -> DataFrame:
 def _blocks(votes: DataFrame) -> DataFrame:
     """Votes with the ``block`` of their roll call; a block has about ``BLOCK_ROLL_CALLS`` of one congress."""
     calls = votes.select(*ROLL_CALL).distinct().groupBy("congress").count().agg(F.max("count")).first()[0] or 0
-    return votes.withColumn("block", F.pmod(F.xxhash64("session", "vote_number"), F.lit(1 + calls // BLOCK_ROLL_CALLS)))
+    return votes.select(*ROLL_CALL, "senate_id", "vote_cast").withColumn("block", F.pmod(F.xxhash64("session", "vote_number"), F.lit(1 + calls // BLOCK_ROLL_CALLS)))
 
 
 def _matrix(block: pd.DataFrame, values: pd.Series) -> tuple[np.ndarray, np.ndarray]:
