@@ -6,8 +6,7 @@ number of times each of its documents is drawn; the fraction is settled by a has
 the draw is the same on every run.
 
 A document's topic is a given column, or else the nearest of ``TOPICS`` groups of texts that share their long words.
-The groups are found in at most ``MAX_TOPIC_TEXTS`` texts, chosen by a hash; every document is then assigned by all
-its words.
+The groups and the rarity of each word are learned from all texts, by k-means on Spark.
 
 Defined results: a null source, language or given topic is a group of its own, ``(none)``; texts without long words
 have the topic ``(none)``; empty texts carry no tokens and are drawn like the rest of their cell; if
@@ -23,19 +22,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, ElementwiseProduct
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicspark.functions.slices import in_slices, small_batches
 from civicspark.llm.columns import free_names
 from civicspark.llm.words import plain_words
+from civicspark.plans.store import scratch_table
 from civicspark.session import checkpoint_dir
 
 TOPICS = 16
 TOPIC_WORD_BYTES = 5
 TOPIC_BUCKETS = 1 << 12
-MAX_TOPIC_TEXTS = 2_000
 TOPIC_ROUNDS = 20
+TOPIC_SEED = 7
+LEAST_RARITY = 1e-6
 TEMPERING = 0.7
 TOLERANCE = 1e-4
 MARGINALS = ("source", "lang", "topic")
@@ -59,33 +64,38 @@ class Topics:
         return f"topic {int((self.centres[:, buckets] @ weights).argmax())}" if len(buckets) else NONE
 
 
-def find_topics(texts: list[str | None], topics: int = TOPICS) -> Topics:
-    """Group texts by the angle between their word vectors. Each new centre starts at the text farthest from the others."""
-    rows = [row for row in (long_words(plain_words(text)) for text in texts) if len(row[0])]
-    table = np.zeros((max(1, len(rows)), TOPIC_BUCKETS), np.float32)
-    for at, (buckets, weights) in enumerate(rows):
-        table[at, buckets] = weights
-    rarity = np.log((1 + len(table)) / (1 + (table > 0).sum(axis=0)))
-    table *= rarity
-    table /= np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)
-    centres = table[:1]
-    while len(centres) < topics:
-        centres = np.concatenate([centres, table[[(table @ centres.T).max(axis=1).argmin()]]])
-    for _ in range(TOPIC_ROUNDS):
-        nearest = (table @ centres.T).argmax(axis=1)
-        sums = np.stack([table[nearest == k].sum(axis=0) for k in range(topics)])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-    return Topics(centres * rarity)
+@F.arrow_udf(VectorUDT())
+@in_slices
+def _word_vector(texts: pa.Array) -> pa.Array:
+    """The long words of each text as a sparse vector; null for a text without any."""
+    found = [long_words(plain_words(text)) for text in texts.to_pylist()]
+    orders = [buckets.argsort() for buckets, _ in found]
+    lengths = np.array([len(order) for order in orders])
+    ends = np.concatenate([[0], lengths.cumsum()]).astype(np.int32)
+    indices = np.concatenate([buckets[order] for (buckets, _), order in zip(found, orders)]).astype(np.int32)
+    values = np.concatenate([weights[order] for (_, weights), order in zip(found, orders)])
+    kind, size = np.zeros(len(found), np.int8), np.full(len(found), TOPIC_BUCKETS, np.int32)
+    parts = [pa.array(kind), pa.array(size), pa.ListArray.from_arrays(ends, indices), pa.ListArray.from_arrays(ends, values)]
+    return pa.StructArray.from_arrays(parts, ["type", "size", "indices", "values"], mask=pa.array(lengths == 0))
+
+
+def find_topics(docs: DataFrame, topics: int = TOPICS) -> Topics:
+    """Group all texts by the angle between their word vectors."""
+    small_batches()
+    vectors = scratch_table(docs.select(_word_vector("text").alias("words")), "word-vectors").where(F.col("words").isNotNull())
+    if vectors.isEmpty():
+        return Topics(np.zeros((1, TOPIC_BUCKETS)))
+    # Words that all texts share keep a little weight, because a text of nothing else would have no direction.
+    rarity = np.maximum(IDF(inputCol="words").fit(vectors).idf.toArray(), LEAST_RARITY)
+    scaled = ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="words", outputCol="features").transform(vectors)
+    model = KMeans(k=topics, maxIter=TOPIC_ROUNDS, seed=TOPIC_SEED, distanceMeasure="cosine").fit(scaled.select("features"))
+    return Topics(np.stack(model.clusterCenters()) * rarity)
 
 
 def described(docs: DataFrame, topic_col: str | None) -> Column:
     """Topic and number of words of each document."""
     if topic_col is None:
-        # First only hashes are compared, so that no task sends texts that aren't used.
-        keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text")
-        last = keyed.select("key").orderBy("key").limit(MAX_TOPIC_TEXTS).agg(F.max("key")).first()[0]
-        sample = keyed.where(F.col("key") <= F.lit(last)).limit(MAX_TOPIC_TEXTS).collect()
-        model = docs.sparkSession.sparkContext.broadcast(find_topics([r.text for r in sorted(sample, key=lambda r: (r.key, r.text or ""))]))
+        model = docs.sparkSession.sparkContext.broadcast(find_topics(docs))
     given = F.lit(None).cast("string") if topic_col is None else F.coalesce(docs[topic_col].cast("string"), F.lit(NONE))
 
     @F.arrow_udf(T.StructType([T.StructField("topic", T.StringType()), T.StructField("tokens", T.LongType())]))

@@ -168,11 +168,20 @@ def test_topics_follow_all_words_of_a_text(spark):
     letters = ["abcde", "fghij", "klmno"]
     words = [["".join(rng.choices(x, k=7)) for _ in range(80)] for x in letters]
     texts = [(i % 3, " ".join(rng.sample(words[i % 3], 40) + rng.sample(words[(i + 1) % 3], 10))) for i in range(300)]
-    model = mixing.find_topics([t for _, t in texts[:150]], topics=3)
+    model = mixing.find_topics(spark.createDataFrame([(t,) for _, t in texts[:150]], "text string"), topics=3)
     found = {(true, model.topic(plain_words(text))) for true, text in texts[150:]}
     assert len(found) == 3 and len({topic for _, topic in found}) == 3
 
 
+def test_topics_are_learned_from_every_text(spark):
+    # Made-up vocabularies; the second topic has 5 of 3,005 texts, which a choice of 2,000 texts would mostly leave out.
+    texts = [f"harbor lantern market {'window' if i % 2 else 'garden'}" for i in range(3000)] + ["quartz feldspar obsidian granite"] * 5
+    model = mixing.find_topics(spark.createDataFrame([(t,) for t in texts], "text string"), topics=3)
+    weights = model.centres[:, mixing.long_words([b"obsidian"])[0][0]]
+    # Its weight has the word's rarity among all texts, once from the centre and once from the scale.
+    assert abs(weights.max() - np.log(3006 / 6) / 2) < 1e-6 and model.topic(plain_words(texts[-1])) != model.topic(plain_words(texts[0]))
+
+
 def test_document_draws_meet_the_tempered_shares(spark):
     """Expected tokens per source follow the targets, checked by adding up single documents."""
     rng = random.Random(10)
