@@ -6,6 +6,8 @@ import json
 
 import pyarrow as pa
 
+from civicspark.functions.docwalk import bill_facts_col
+from civicspark.functions.slices import BATCH_BYTES, BATCH_BYTES_CONF
 from civicspark.functions import slices
 from civicspark.functions.docwalk import bill_facts, find_keys, find_keys_col, path_profile
 from civicspark.functions.xmljson import xml_to_json, xml_to_json_col
@@ -95,3 +97,13 @@ def test_long_batches_are_converted_in_slices(spark):
     assert found == [text.upper() for text in texts] and max(sizes) <= slices.SLICE_ROWS
     rows = spark.createDataFrame([(n, f"<a>{n}</a>") for n in range(1_000)], "n int, xml string").coalesce(1)
     assert all(r.json == f'{{"a": "{r.n}"}}' for r in rows.select("n", xml_to_json_col("xml")["json"].alias("json")).collect())
+
+
+def test_documents_reach_python_in_small_batches(spark):
+    spark.conf.unset(BATCH_BYTES_CONF)
+    for own, expected in ((None, BATCH_BYTES), ("1m", "1m")):
+        if own:
+            spark.conf.set(BATCH_BYTES_CONF, own)
+        bill_facts_col("data")
+        assert spark.conf.get(BATCH_BYTES_CONF) == expected
+    spark.conf.unset(BATCH_BYTES_CONF)
