@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicspark.functions.docwalk import _attr, _loads, element_text, elements
-from civicspark.functions.slices import in_slices
+from civicspark.functions.slices import in_slices, small_batches
 
 
 def entries(doc: object) -> Iterator[tuple[str, object]]:
@@ -74,6 +74,7 @@ def _actions_udf(docs: pa.Array) -> pa.Array:
 
 def actions_col(col: str) -> Column:
     """Column of the actions of JSON bill documents, in written order."""
+    small_batches()
     return _actions_udf(F.col(col))
 
 
@@ -86,4 +87,5 @@ def texts_col(col: str, keys: list[str]) -> Column:
     def found(docs: pa.Array) -> pa.Array:
         return pa.array([texts_under(_loads(text), wanted) for text in docs.to_pylist()], pa.list_(pa.string()))
 
+    small_batches()
     return found(F.col(col))
