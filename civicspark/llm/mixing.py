@@ -81,7 +81,7 @@ def _word_vector(texts: pa.Array) -> pa.Array:
 
 def find_topics(docs: DataFrame, topics: int = TOPICS) -> Topics:
     """Group all texts by the angle between their word vectors."""
-    small_batches()
+    small_batches(docs.sparkSession)
     vectors = scratch_table(docs.select(_word_vector("text").alias("words")), "word-vectors").where(F.col("words").isNotNull())
     if vectors.isEmpty():
         return Topics(np.zeros((1, TOPIC_BUCKETS)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from threading import Thread
 
 import pyarrow as pa
 
@@ -11,6 +12,7 @@ from civicspark.functions.slices import BATCH_BYTES, BATCH_BYTES_CONF
 from civicspark.functions import slices
 from civicspark.functions.docwalk import bill_facts, find_keys, find_keys_col, path_profile
 from civicspark.functions.xmljson import xml_to_json, xml_to_json_col
+from civicspark.sources.tables import read_table
 
 
 def test_xml_convention():
@@ -107,3 +109,12 @@ def test_documents_reach_python_in_small_batches(spark):
         bill_facts_col("data")
         assert spark.conf.get(BATCH_BYTES_CONF) == expected
     spark.conf.unset(BATCH_BYTES_CONF)
+
+
+def test_tables_reach_python_in_small_batches_in_any_session_and_thread(spark, tmp_path):
+    spark.createDataFrame([(1, "{}")], "raw_id bigint, raw_data string").write.parquet(f"{tmp_path}/bill_raw.parquet")
+    other = spark.newSession()
+    thread = Thread(target=read_table, args=(other, str(tmp_path), "bill_raw"))
+    thread.start()
+    thread.join()
+    assert other.conf.get(BATCH_BYTES_CONF) == BATCH_BYTES
