@@ -21,23 +21,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLE_BYTES = 48 << 20
+TABLE_BYTES = 24 << 20
 FANOUT = 16
 DIGEST_NIBBLES = 64
 
 
 def merge_equal(rows: pa.Table) -> pa.Table:
     """Merge rows with identical ``content``: keep the one with the largest ``rank``, add ``copies``."""
-    contents = rows.column("content").to_pylist()
+    contents = rows.column("content")  # stays in Arrow: as Python objects the texts would take their memory twice
     ranks = rows.column("rank").to_pylist()
     starts = [int.from_bytes(digest[-8:]) for digest in rows.column("digest").to_pylist()]
-    mask = (1 << (2 * len(contents)).bit_length()) - 1
+    mask = (1 << (2 * len(starts)).bit_length()) - 1
     slots = [-1] * (mask + 1)
     kept: list[int] = []
     copies: list[int] = []
-    for row, (content, start, count) in enumerate(zip(contents, starts, rows.column("copies").to_pylist())):
+    for row, (start, count) in enumerate(zip(starts, rows.column("copies").to_pylist())):
         slot = start & mask
-        while (entry := slots[slot]) >= 0 and contents[kept[entry]] != content:
+        while (entry := slots[slot]) >= 0 and (starts[kept[entry]] != start or contents[kept[entry]] != contents[row]):
             slot = (slot + 1) & mask
         if entry < 0:
             slots[slot] = len(kept)
@@ -96,13 +96,19 @@ def grace_merge(batches: Iterable[pa.RecordBatch], table_bytes: int = TABLE_BYTE
                 yield from grace_merge(pa.ipc.open_stream(source), table_bytes, depth + 1)
 
 
+def _merge_task(batches: Iterable[pa.RecordBatch], table_bytes: int) -> Iterator[pa.RecordBatch]:
+    """``grace_merge`` for one task; gives its memory back, which the Python worker would hold during all later tasks."""
+    yield from grace_merge(batches, table_bytes)
+    pa.default_memory_pool().release_unused()
+
+
 def _merge_all(rows: DataFrame, table_bytes: int, keep_content: bool) -> DataFrame:
     """Merge equal texts per input split, then over all splits."""
-    split_merged = rows.mapInArrow(lambda batches: grace_merge(batches, table_bytes), rows.schema)
+    split_merged = rows.mapInArrow(lambda batches: _merge_task(batches, table_bytes), rows.schema)
     schema = rows.schema if keep_content else T.StructType([f for f in rows.schema if f.name != "content"])
     names = schema.fieldNames()
     return split_merged.repartition("digest").mapInArrow(
-        lambda batches: (batch.select(names) for batch in grace_merge(batches, table_bytes)), schema
+        lambda batches: (batch.select(names) for batch in _merge_task(batches, table_bytes)), schema
     )
 
 

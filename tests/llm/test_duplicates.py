@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -51,6 +52,17 @@ def test_grace_merge_spills_and_still_finds_all_copies():
     assert set(merged.column("copies").to_pylist()) == {6}
 
 
+def test_merging_does_not_copy_the_texts_to_python_objects():
+    contents = [str(i % 60).encode() * 50_000 for i in range(120)]
+    digests = [hashlib.sha256(c).digest() for c in contents]
+    rows = pa.table({"digest": digests, "content": contents, "rank": list(range(120)), "copies": [1] * 120})
+    tracemalloc.start()
+    merged = exact_dedup.merge_equal(rows)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(merged.column("rank").to_pylist()) == list(range(60, 120)) and most < rows.nbytes / 10
+
+
 def test_fingerprint_bits_are_majorities():
     text = b"One two  three\tfour two three four"
     shingles = [b"one two three", b"two three four", b"three four two", b"four two three", b"two three four"]
