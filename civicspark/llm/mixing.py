@@ -43,6 +43,8 @@ TOPIC_SEED = 7
 LEAST_RARITY = 1e-6
 TEMPERING = 0.7
 TOLERANCE = 1e-4
+CELLS_PER_TASK = 100_000
+ROUNDS_PER_JOB = 4
 MARGINALS = ("source", "lang", "topic")
 NONE = "(none)"
 
@@ -127,16 +129,26 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
     for marginal, shares in targets.items():
         fitted = fitted.join(shares.withColumnRenamed("target", f"{marginal}_target"), marginal)
     fitted = fitted.checkpoint()
-    gap, before = float("inf"), float("inf")
-    while gap > tolerance and (before == float("inf") or gap < 0.99 * before):
-        for marginal in targets:
-            held = F.sum("mass").over(Window.partitionBy(marginal))
-            fitted = fitted.withColumn(f"{marginal}_factor", F.col(f"{marginal}_target") / held)
-            fitted = fitted.withColumn("mass", F.col("mass") * F.col(f"{marginal}_factor"))
-        fitted = fitted.checkpoint()
-        gaps = [F.abs(F.col(f"{marginal}_factor") - 1) for marginal in targets]
-        before, gap = gap, fitted.agg(F.max(F.greatest(F.lit(0.0), *gaps))).first()[0] or 0.0
-    return fitted.select(*cells.columns, "mass")
+    # Spark's driver keeps a thread for every shuffle and job of the last minute. As long as one task can hold the
+    # cells, no round shuffles them, and a job does several rounds.
+    tasks = 1 + fitted.count() // CELLS_PER_TASK
+    fitted = fitted.coalesce(tasks)
+    gap = float("inf")
+    while True:
+        rounds = fitted
+        for k in range(ROUNDS_PER_JOB):
+            for marginal in targets:
+                held = F.sum("mass").over(Window.partitionBy(marginal))
+                rounds = rounds.withColumn(f"{marginal}_factor", F.col(f"{marginal}_target") / held)
+                rounds = rounds.withColumn("mass", F.col("mass") * F.col(f"{marginal}_factor"))
+            gaps = [F.abs(F.col(f"{marginal}_factor") - 1) for marginal in targets]
+            rounds = rounds.withColumns({f"mass_{k}": F.col("mass"), f"gap_{k}": F.greatest(F.lit(0.0), *gaps)})
+        rounds = rounds.checkpoint().coalesce(tasks)
+        for k, found in enumerate(rounds.agg(*[F.max(f"gap_{k}") for k in range(ROUNDS_PER_JOB)]).first()):
+            before, gap = gap, found or 0.0
+            if not tolerance < gap < 0.99 * before:
+                return rounds.select(*cells.columns, F.col(f"mass_{k}").alias("mass"))
+        fitted = rounds.select(*fitted.columns)
 
 
 def draw(docs: DataFrame, power: float = TEMPERING, topic_col: str | None = None) -> DataFrame:

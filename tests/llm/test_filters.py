@@ -121,6 +121,21 @@ def test_raking_meets_all_targets(spark):
         assert all(abs(held[k] - wanted[k]) < 1e-3 for k in wanted)
 
 
+def test_rounds_over_few_cells_do_not_shuffle(spark, monkeypatch):
+    # Sources and topics go together, so that raking takes many rounds.
+    rows = [(s, x, t, 10 if s == t else 1) for s in "abc" for x in "de" for t in "abc"]
+    cells = spark.createDataFrame(rows, "source string, lang string, topic string, tokens bigint")
+    shares = {"source": {"a": 0.2, "b": 0.3, "c": 0.5}, "lang": {"d": 0.6, "e": 0.4}, "topic": {"a": 0.5, "b": 0.3, "c": 0.2}}
+    targets = {m: spark.createDataFrame(list(v.items()), f"{m} string, target double") for m, v in shares.items()}
+    shuffles = spark.sparkContext._jsc.sc().newShuffleId
+    before = shuffles()
+    few = {r[:3]: r.mass for r in mixing.rake(cells, targets).collect()}
+    assert shuffles() - before < 20
+    monkeypatch.setattr(mixing, "CELLS_PER_TASK", 5)
+    many = {r[:3]: r.mass for r in mixing.rake(cells, targets).collect()}
+    assert few.keys() == many.keys() and all(abs(few[k] - many[k]) < 1e-9 for k in few)
+
+
 def test_draws_keep_every_row_of_odd_tables(odd_docs, no_docs):
     drawn = mixing.draw(odd_docs).collect()
     assert len(drawn) == odd_docs.count()
